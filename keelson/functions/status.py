@@ -1,4 +1,4 @@
-"""Job status responses as Column expressions.
+"""Job status responses: parsing status and error bodies.
 
 A status request returns one of four shapes: a bare job object, an array
 whose first element is the job, or an object whose ``value`` or ``items``
@@ -6,11 +6,16 @@ array also holds older instances of the job (the newest start wins). Bodies
 are parsed once into a VARIANT with ``try_parse_json``, so text that is not
 JSON (``Bad Gateway``, an empty body, a cut-short object) becomes NULL
 instead of failing the job.
+
+The parsers are DataFrame transforms that add one struct column. They work
+in stages (parse, pick the job object, read its fields), each a separate
+projection: the optimizer does not merge a projection into the next when
+that would repeat an expensive expression, so every body is parsed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Status values that end a job; compared ignoring case.
@@ -35,64 +40,68 @@ def parse_utc(text: Column) -> Column:
     return text.try_cast("timestamp")
 
 
-def _newest(arr: Column) -> Column:
-    """Element with the greatest startTimeUtc (NULL last, ties to the earlier
-    element) of a variant array, or NULL for an empty array."""
-    ranked = F.transform(arr, lambda e, i: F.struct(
-        parse_utc(_get(e, "$.startTimeUtc")).isNotNull().alias("has"),
-        parse_utc(_get(e, "$.startTimeUtc")).alias("t"),
-        (-i).alias("neg_i")))
-    best = F.array_max(ranked)
-    return F.when(F.size(arr) > 0, F.get(arr, -best["neg_i"]))
-
-
-def job_object(body: Column) -> Column:
-    """The job object a status body yields (a VARIANT), or NULL."""
-    v = F.try_parse_json(body)
-    arr = _get(v, "$", "array<variant>")
-    value = _get(v, "$.value", "array<variant>")
-    items = _get(v, "$.items", "array<variant>")
-    obj = (F.when(arr.isNotNull(), F.get(arr, 0))
-           .when(value.isNotNull(), _newest(value))
-           .when(items.isNotNull(), _newest(items))
-           .otherwise(v))
-    return F.when(is_object(obj), obj)
-
-
 def is_terminal(status: Column) -> Column:
     """Completed, Failed or Cancelled in any case; NULL is not terminal."""
     return F.coalesce(F.lower(status).isin(*TERMINAL_STATUSES), F.lit(False))
 
 
-def normalize_status(body: Column) -> Column:
-    """Struct of ``status, start_time, end_time, failure_reason, is_terminal``
-    from a status body, or NULL when the body yields no job object."""
-    obj = job_object(body)
-    status = _get(obj, "$.status")
-    return F.when(obj.isNotNull(), F.struct(
+def _newest(arr: Column) -> Column:
+    """Element with the greatest startTimeUtc (NULL last, ties to the earlier
+    element) of a variant array, or NULL for an empty array."""
+    starts = F.transform(arr, lambda e, i: F.struct(
+        parse_utc(_get(e, "$.startTimeUtc")).alias("t"), (-i).alias("neg_i")))
+    ranked = F.transform(starts, lambda s: F.struct(
+        s["t"].isNotNull().alias("has"), s["t"].alias("t"), s["neg_i"].alias("neg_i")))
+    return F.when(F.size(arr) > 0, F.get(arr, -F.array_max(ranked)["neg_i"]))
+
+
+def with_job_status(df: DataFrame, body: str = "body", out: str = "job_status") -> DataFrame:
+    """Add ``out``: a struct of ``status, start_time, end_time,
+    failure_reason, is_terminal`` read from the job object of the status body
+    in column ``body``, or NULL when the body yields no job object."""
+    v, arr, value, items, obj = (f"__{out}_{n}" for n in ("v", "arr", "value", "items", "obj"))
+    staged = df.withColumn(v, F.try_parse_json(F.col(body)))
+    staged = staged.withColumns({arr: _get(F.col(v), "$", "array<variant>"),
+                                 value: _get(F.col(v), "$.value", "array<variant>"),
+                                 items: _get(F.col(v), "$.items", "array<variant>")})
+    pick = (F.when(F.col(arr).isNotNull(), F.get(F.col(arr), 0))
+            .when(F.col(value).isNotNull(), _newest(F.col(value)))
+            .when(F.col(items).isNotNull(), _newest(F.col(items)))
+            .otherwise(F.col(v)))
+    staged = staged.withColumn(obj, pick)
+    o = F.col(obj)
+    status = _get(o, "$.status")
+    staged = staged.withColumn(out, F.when(is_object(o), F.struct(
         status.alias("status"),
-        parse_utc(_get(obj, "$.startTimeUtc")).alias("start_time"),
-        parse_utc(_get(obj, "$.endTimeUtc")).alias("end_time"),
-        _get(obj, "$.failureReason").alias("failure_reason"),
-        is_terminal(status).alias("is_terminal")))
+        parse_utc(_get(o, "$.startTimeUtc")).alias("start_time"),
+        parse_utc(_get(o, "$.endTimeUtc")).alias("end_time"),
+        _get(o, "$.failureReason").alias("failure_reason"),
+        is_terminal(status).alias("is_terminal"))))
+    return staged.drop(v, arr, value, items, obj)
 
 
-def parse_error_body(body: Column) -> Column:
-    """Struct of ``request_id, error_code, message, insufficient_privileges``.
+def with_error_fields(df: DataFrame, body: str = "body", out: str = "error") -> DataFrame:
+    """Add ``out``: a struct of ``request_id, error_code, message,
+    insufficient_privileges`` from an error body.
 
     An object with ``errorCode`` is an API error (requestId, errorCode,
     message); an object with ``error`` is a token error (error,
     error_description); anything else keeps the raw text as the message.
     """
-    v = F.try_parse_json(body)
-    obj = is_object(v)
-    api = obj & F.variant_get(v, "$.errorCode", "variant").isNotNull()
-    token = obj & F.variant_get(v, "$.error", "variant").isNotNull()
-    code = F.when(api, _get(v, "$.errorCode")).when(token, _get(v, "$.error"))
-    return F.struct(
-        F.when(api, _get(v, "$.requestId")).alias("request_id"),
+    v, kind = f"__{out}_v", f"__{out}_kind"
+    staged = df.withColumn(v, F.try_parse_json(F.col(body)))
+    j = F.col(v)
+    obj = is_object(j)
+    staged = staged.withColumn(kind, F.when(
+        obj & F.variant_get(j, "$.errorCode", "variant").isNotNull(), F.lit("api")).when(
+        obj & F.variant_get(j, "$.error", "variant").isNotNull(), F.lit("token")))
+    api, token = F.col(kind) == "api", F.col(kind) == "token"
+    code = F.when(api, _get(j, "$.errorCode")).when(token, _get(j, "$.error"))
+    staged = staged.withColumn(out, F.struct(
+        F.when(api, _get(j, "$.requestId")).alias("request_id"),
         code.alias("error_code"),
-        F.when(api, _get(v, "$.message")).when(token, _get(v, "$.error_description"))
-         .otherwise(body).alias("message"),
+        F.when(api, _get(j, "$.message")).when(token, _get(j, "$.error_description"))
+         .otherwise(F.col(body)).alias("message"),
         F.coalesce(F.lower(code) == F.lit(INSUFFICIENT_PRIVILEGES), F.lit(False))
-         .alias("insufficient_privileges"))
+         .alias("insufficient_privileges")))
+    return staged.drop(v, kind)

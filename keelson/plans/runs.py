@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.status import normalize_status, parse_error_body
+from keelson.functions.status import with_error_fields, with_job_status
 from keelson.operators.filters import filter_lookback, text_equals_ci
 from keelson.operators.guards import fail_when
 from keelson.operators.latest import latest_by, top_k
@@ -36,8 +36,8 @@ def _is_2xx() -> Column:
 
 def poll_status(job_poll: DataFrame) -> DataFrame:
     """One normalised status row per successful poll whose body yields a job."""
-    parsed = job_poll.filter(_is_2xx()).select(
-        "poll_id", "job_id", "polled_at", normalize_status(F.col("body")).alias("s"))
+    ok = job_poll.filter(_is_2xx()).select("poll_id", "job_id", "polled_at", "body")
+    parsed = with_job_status(ok, "body", "s")
     return parsed.filter(F.col("s").isNotNull()).select(
         "poll_id", "job_id", "polled_at", "s.status", "s.start_time", "s.end_time",
         "s.failure_reason", "s.is_terminal")
@@ -46,15 +46,16 @@ def poll_status(job_poll: DataFrame) -> DataFrame:
 def poll_quarantine(job_poll: DataFrame) -> DataFrame:
     """Successful polls whose body yields no job object (not JSON, cut short,
     or of no known shape), kept so monitoring never drops them silently."""
-    return (job_poll.filter(_is_2xx() & normalize_status(F.col("body")).isNull())
+    ok = job_poll.filter(_is_2xx()).select("poll_id", "job_id", "polled_at", "body")
+    return (with_job_status(ok, "body", "s").filter(F.col("s").isNull())
             .select("poll_id", "job_id", "polled_at", "body"))
 
 
 def poll_errors(job_poll: DataFrame) -> DataFrame:
     """Failed status requests with request id, error code and message."""
-    return (job_poll.filter(~_is_2xx())
-            .select("poll_id", "job_id", "polled_at", "http_status",
-                    parse_error_body(F.col("body")).alias("e"))
+    failed = job_poll.filter(~_is_2xx()).select("poll_id", "job_id", "polled_at",
+                                                 "http_status", "body")
+    return (with_error_fields(failed, "body", "e")
             .select("poll_id", "job_id", "polled_at", "http_status", "e.request_id",
                     "e.error_code", "e.message", "e.insufficient_privileges"))
 

@@ -60,11 +60,18 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream with its declared schema."""
+    """Read a table as a file stream with its declared schema.
+
+    The file stream source needs a folder or a glob. Writing the last letter
+    of the name as a one-character class (``.parque[t]``) makes the path a
+    glob that matches only this table, so the same call works for a single
+    Parquet file and for a folder of part files that keeps receiving files.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 class Catalog:
