@@ -5,13 +5,12 @@ source snapshot: matched keys are updated, new keys inserted and keys missing
 from the snapshot soft-deleted (kept, with a status and audit stamps). Rows
 are never physically removed.
 
-Plan shape: the source is hash-partitioned on the merge key once, then made
-distinct (the key partitioning already satisfies the distinct, so it adds no
-shuffle). The target is joined to it with a left outer join, which carries
-every target row, and the source rows without a partner are found with a
-left anti join that reuses the same two shuffles. The join that checks for
-keys matching more than once is a window over the same key partitioning,
-so it adds neither a shuffle nor a sort.
+Plan shape: one full outer sort-merge join on the merge key. The source is
+hash-partitioned on the key once, then made distinct and counted per key;
+both reuse that partitioning, so they add no shuffle. The target is
+shuffled once. The check for keys matching more than once compares those
+per-key counts row by row after the join, and one projection then writes
+every column for the three cases (matched, target only, source only).
 
 Column roles, worked out from the target schema:
 
@@ -41,6 +40,7 @@ _MK = "__mk{}"          # normalised key columns, target side
 _SMK = "__smk{}"        # normalised key columns, source side
 _SRC = "__s_{}"         # source columns after the join
 _HIT = "__s_hit"        # marks a source row in the join output
+_THIT = "__t_hit"       # marks a target row in the join output
 _SN = "__s_n"           # distinct source rows sharing the key
 _TM = "__t_m"           # target rows sharing the key
 
@@ -112,38 +112,37 @@ def _ts(value) -> Column:
 
 
 def _prepare(source: DataFrame, target: DataFrame, spec: MergeSpec, key_collation):
+    """Full outer join of target and de-duplicated source on the merge key,
+    with the guard against keys that match more than once."""
     nk = len(spec.keys)
     src = source.select(*[col(c) for c in spec.keys + spec.payload])
     src = src.select(*[col(c).alias(_SRC.format(c)) for c in src.columns],
                      *[_norm(col(k), key_collation).alias(_SMK.format(i))
                        for i, k in enumerate(spec.keys)])
     smk = [F.col(_SMK.format(i)) for i in range(nk)]
-    # One shuffle on the key; the distinct (exact repeated rows count once)
-    # and the window below both reuse that partitioning.
+    # One shuffle on the key: the distinct (exact repeated rows count once),
+    # the count of source rows per key and the join all reuse it.
     src = src.repartition(*smk).distinct()
     src = src.withColumn(_SN, F.count(F.lit(1)).over(Window.partitionBy(*smk)))
     src = src.withColumn(_HIT, F.lit(True))
 
     tgt = target.select(*[col(c) for c in spec.target_columns],
                         *[_norm(col(k), key_collation).alias(_MK.format(i))
-                          for i, k in enumerate(spec.keys)])
+                          for i, k in enumerate(spec.keys)],
+                        F.lit(True).alias(_THIT))
     mk = [F.col(_MK.format(i)) for i in range(nk)]
     if key_collation is not None:
         tgt = tgt.withColumn(_TM, F.count(F.lit(1)).over(Window.partitionBy(*mk)))
     on = [tgt[_MK.format(i)] == src[_SMK.format(i)] for i in range(nk)]
-    joined = tgt.join(src, on, "left")
-    hit = F.col(_HIT).isNotNull()
-    twice = hit & (F.col(_SN) > 1)
+    joined = tgt.join(src, on, "full_outer")
+    both = F.col(_HIT).isNotNull() & F.col(_THIT).isNotNull()
+    twice = both & (F.col(_SN) > 1)
     if key_collation is not None:
-        twice = twice | (hit & (F.col(_TM) > 1))
+        twice = twice | (both & (F.col(_TM) > 1))
     key_text = F.concat_ws(", ", *[F.coalesce(col(k).cast("string"), F.lit("NULL"))
                                    for k in spec.keys])
-    joined = fail_when(joined, twice,
-                       F.concat(F.lit("merge key matched more than once: "), key_text))
-    target_keys = tgt.select(*mk)
-    inserted = src.join(target_keys, [src[_SMK.format(i)] == target_keys[_MK.format(i)]
-                                      for i in range(nk)], "left_anti")
-    return joined, inserted
+    return fail_when(joined, twice,
+                     F.concat(F.lit("merge key matched more than once: "), key_text))
 
 
 def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=None,
@@ -176,9 +175,10 @@ def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=Non
         raise ValueError("load_ts is required")
     spec = merge_spec(source, target, keys, status_col=status_col, added_col=added_col,
                       deleted_col=deleted_col, modified_col=modified_col, keep_cols=keep_cols)
-    joined, inserted = _prepare(source, target, spec, key_collation)
+    joined = _prepare(source, target, spec, key_collation)
     T = _ts(load_ts)
     hit = F.col(_HIT).isNotNull()
+    is_target = F.col(_THIT).isNotNull()
     status = col(spec.status_col) if spec.status_col else None
     is_ok = (status == F.lit(STATUS_OK)) if status is not None else F.lit(True)
     is_deleted = (status == F.lit(STATUS_DELETED)) if status is not None else F.lit(False)
@@ -232,11 +232,9 @@ def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=Non
         return F.lit(None)
 
     schema = {f.name: f.dataType for f in target.schema.fields}
-    updated = joined.select(*[matched_target_only(c).cast(schema[c]).alias(c)
-                              for c in spec.target_columns])
-    new_rows = inserted.select(*[inserted_value(c).cast(schema[c]).alias(c)
-                                 for c in spec.target_columns])
-    return updated.unionByName(new_rows)
+    return joined.select(*[
+        F.when(is_target, matched_target_only(c)).otherwise(inserted_value(c))
+         .cast(schema[c]).alias(c) for c in spec.target_columns])
 
 
 def merge_preview(source: DataFrame, target: DataFrame, keys, *, status_col=None,
@@ -252,8 +250,9 @@ def merge_preview(source: DataFrame, target: DataFrame, keys, *, status_col=None
     """
     spec = merge_spec(source, target, keys, status_col=status_col, added_col=added_col,
                       deleted_col=deleted_col, modified_col=modified_col, keep_cols=keep_cols)
-    joined, inserted = _prepare(source, target, spec, key_collation)
+    joined = _prepare(source, target, spec, key_collation)
     hit = F.col(_HIT).isNotNull()
+    is_target = F.col(_THIT).isNotNull()
     if spec.status_col:
         status = col(spec.status_col).cast("string")
         was_deleted = F.coalesce(status == F.lit(STATUS_DELETED), F.lit(False))
@@ -262,14 +261,13 @@ def merge_preview(source: DataFrame, target: DataFrame, keys, *, status_col=None
         was_deleted = F.lit(False)
     gone = (F.when(was_deleted, F.lit("keep_deleted")).otherwise(F.lit("delete"))
             if spec.deleted_col else F.lit("keep"))
-    action = F.when(hit, F.when(was_deleted, F.lit("revive")).otherwise(F.lit("update"))) \
-              .otherwise(gone)
-    out_keys = [col(k) for k in spec.keys]
-    left = joined.select(*out_keys, action.alias("action"), status.alias("target_status"))
-    right = inserted.select(*[F.col(_SRC.format(k)).alias(k) for k in spec.keys],
-                            F.lit("insert").alias("action"),
-                            F.lit(None).cast("string").alias("target_status"))
-    return left.unionByName(right)
+    action = (F.when(~is_target, F.lit("insert"))
+              .when(hit, F.when(was_deleted, F.lit("revive")).otherwise(F.lit("update")))
+              .otherwise(gone))
+    out_keys = [F.when(is_target, col(k)).otherwise(F.col(_SRC.format(k))).alias(k)
+                for k in spec.keys]
+    return joined.select(*out_keys, action.alias("action"),
+                         F.when(is_target, status).alias("target_status"))
 
 
 def merge_action_counts(preview: DataFrame) -> DataFrame:

@@ -38,17 +38,20 @@ def poll_status(job_poll: DataFrame) -> DataFrame:
     """One normalised status row per successful poll whose body yields a job."""
     ok = job_poll.filter(_is_2xx()).select("poll_id", "job_id", "polled_at", "body")
     parsed = with_job_status(ok, "body", "s")
-    return parsed.filter(F.col("s").isNotNull()).select(
-        "poll_id", "job_id", "polled_at", "s.status", "s.start_time", "s.end_time",
-        "s.failure_reason", "s.is_terminal")
+    # Rows without a job object are dropped by exploding a zero-or-one element
+    # array: a filter on ``s`` would be pushed below the parsing projections
+    # and parse every body a second time.
+    return parsed.select("poll_id", "job_id", "polled_at",
+                         F.inline(F.when(F.col("s").isNotNull(), F.array("s"))))
 
 
 def poll_quarantine(job_poll: DataFrame) -> DataFrame:
     """Successful polls whose body yields no job object (not JSON, cut short,
     or of no known shape), kept so monitoring never drops them silently."""
     ok = job_poll.filter(_is_2xx()).select("poll_id", "job_id", "polled_at", "body")
-    return (with_job_status(ok, "body", "s").filter(F.col("s").isNull())
-            .select("poll_id", "job_id", "polled_at", "body"))
+    unread = F.struct("poll_id", "job_id", "polled_at", "body")
+    return (with_job_status(ok, "body", "s")
+            .select(F.inline(F.when(F.col("s").isNull(), F.array(unread)))))
 
 
 def poll_errors(job_poll: DataFrame) -> DataFrame:
@@ -75,50 +78,61 @@ def default_as_of(job_poll: DataFrame) -> _dt.datetime:
 
 
 def job_deadlines(job_poll: DataFrame, timeout="60 minutes", grace="1 minute") -> DataFrame:
-    """Per job: deadline = earliest trigger + timeout, the last moment a poll
-    can count (deadline + grace), and the first poll at or after the deadline
-    (by polled_at, then poll_id), which is the only late poll that counts."""
+    """Per job: deadline = earliest trigger + timeout, and ``closes`` =
+    deadline + grace, the last moment at which a poll can still count."""
     t, g = _minutes(timeout), _minutes(grace)
     jobs = job_poll.groupBy("job_id").agg(F.min("triggered_at").alias("triggered_at"))
-    jobs = jobs.select("job_id", (F.col("triggered_at") + F.lit(t)).alias("deadline"),
+    return jobs.select("job_id", (F.col("triggered_at") + F.lit(t)).alias("deadline"),
                        (F.col("triggered_at") + F.lit(t) + F.lit(g)).alias("closes"))
-    late = (job_poll.select("job_id", "polled_at", "poll_id")
-            .join(jobs, "job_id")
-            .filter(F.col("polled_at") >= F.col("deadline"))
-            .groupBy("job_id")
-            .agg(F.min(F.struct("polled_at", "poll_id")).alias("cut")))
-    return jobs.join(late, "job_id", "left")
 
 
 def run_outcomes(job_poll: DataFrame, as_of: _dt.datetime, timeout="60 minutes",
                  grace="1 minute") -> DataFrame:
     """How each triggered job ended.
 
-    Polls count while they are before the deadline, plus the first poll at
-    or after it if it is within the grace period. The first counted
-    successful poll with a terminal status decides the job; without one the
-    job is TimedOut once ``as_of`` reaches deadline + grace (details from the
-    last counted successful poll) and has no row before that. Failed
-    requests never end a job. Repeated poll rows do not change any minimum
-    or maximum, so they need no separate de-duplication pass.
+    Polls count while they are before the deadline, plus the first poll (by
+    polled_at, then poll_id, failed or not) at or after the deadline if it is
+    within the grace period. The first counted successful poll with a
+    terminal status decides the job; without one the job is TimedOut once
+    ``as_of`` reaches deadline + grace (details from the last counted
+    successful poll) and has no row before that. Failed requests never end a
+    job.
+
+    Plan: the per-job deadlines are joined to the polls once, and a single
+    conditional aggregation per job finds the first terminal and the last
+    successful poll before the deadline and the first poll at or after it.
+    Repeated poll rows do not change a minimum or maximum, so they need no
+    de-duplication pass.
     """
     jobs = job_deadlines(job_poll, timeout, grace)
-    polls = poll_status(job_poll).join(jobs, "job_id")
-    counted = polls.filter(
-        ((F.col("polled_at") < F.col("deadline"))
-         | F.struct("polled_at", "poll_id").eqNullSafe(F.col("cut")))
-        & (F.col("polled_at") <= F.col("closes")))
-    detail = F.struct("polled_at", "poll_id", "status", "start_time", "end_time",
-                      "failure_reason")
-    decided = counted.groupBy("job_id").agg(
-        F.min(F.when(F.col("is_terminal"), detail)).alias("first_end"),
-        F.max(detail).alias("last_seen"))
-    out = jobs.join(decided, "job_id", "left")
+    ok = _is_2xx()
+    polls = job_poll.select("job_id", "poll_id", "polled_at",
+                            F.when(ok, F.col("body")).alias("body"))
+    parsed = with_job_status(polls, "body", "s").drop("body").join(jobs, "job_id")
+    detail = F.struct("polled_at", "poll_id", F.col("s.status").alias("status"),
+                      F.col("s.start_time").alias("start_time"),
+                      F.col("s.end_time").alias("end_time"),
+                      F.col("s.failure_reason").alias("failure_reason"),
+                      F.col("s").isNotNull().alias("ok"),
+                      F.coalesce(F.col("s.is_terminal"), F.lit(False)).alias("terminal"))
+    before = F.col("polled_at") < F.col("deadline")
+    good = F.col("s").isNotNull()
+    per_job = parsed.groupBy("job_id").agg(
+        F.first("deadline").alias("deadline"), F.first("closes").alias("closes"),
+        F.min(F.when(before & good & F.col("s.is_terminal"), detail)).alias("first_end"),
+        F.max(F.when(before & good, detail)).alias("last_before"),
+        F.min(F.when(~before, detail)).alias("cut"))
+    cut_counts = F.col("cut.ok") & (F.col("cut.polled_at") <= F.col("closes"))
+    cut_ends = F.coalesce(cut_counts & F.col("cut.terminal"), F.lit(False))
+    decided = F.when(F.col("first_end").isNotNull(), F.col("first_end")) \
+               .when(cut_ends, F.col("cut"))
+    last_seen = F.when(F.coalesce(cut_counts, F.lit(False)), F.col("cut")) \
+                 .otherwise(F.col("last_before"))
     timed_out = F.lit(as_of).cast("timestamp") >= F.col("closes")
-    pick = F.coalesce(F.col("first_end"), F.col("last_seen"))
-    status = F.when(F.col("first_end").isNotNull(), F.col("first_end.status")) \
-              .otherwise(F.lit(TIMED_OUT))
-    return (out.filter(F.col("first_end").isNotNull() | timed_out)
+    out = per_job.select("job_id", "closes", decided.alias("d"), last_seen.alias("l"))
+    pick = F.coalesce(F.col("d"), F.col("l"))
+    status = F.when(F.col("d").isNotNull(), F.col("d.status")).otherwise(F.lit(TIMED_OUT))
+    return (out.filter(F.col("d").isNotNull() | timed_out)
             .select("job_id", status.alias("status"), pick["start_time"].alias("start_time"),
                     pick["end_time"].alias("end_time"),
                     pick["failure_reason"].alias("failure_reason")))
