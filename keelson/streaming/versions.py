@@ -75,5 +75,6 @@ def upsert_batch(table: VersionedTable, batch: DataFrame, keys: list[str], versi
     if current is None:
         new = rows
     else:
-        new = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        kept = current.join(rows.select(*keys), keys, "left_anti").select(*current.columns)
+        new = kept.unionByName(rows)
     table.commit(new, version)
