@@ -4,12 +4,15 @@ Features of a task are computed from its run history up to a moment ``t``
 with aggregations only (a heartbeat task with a large share of all runs is
 combined on the map side like any other task):
 
-* number of runs (log scale) and the share that failed,
+* runs in the last 30 days (log scale) and the share of all runs that failed,
 * failures among the runs of the last 7 and 30 days before ``t``,
-* whether the latest run failed, and days since the latest run,
+* whether the latest run failed, and days since the latest run (log scale),
 * mean duration (log scale) and the share of runs without a row count,
 * number of published versions and whether a saved definition exists.
 
+Every feature is a rate, a windowed count or a recency, so its distribution
+does not drift as history grows between training and scoring.
+
 Training uses a cutoff ``t``: features from runs before it, label = "the first
 finished run at or after ``t`` failed". A logistic regression (Spark ML,
 trained with distributed aggregation) is fitted on a random part of the
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 from keelson.sources.tables import Catalog
 
 KEYS = ["task_id", "task_type"]
-FEATURES = ["log_runs", "fail_rate", "fails_7d", "fails_30d", "last_failed",
+FEATURES = ["log_runs_30d", "fail_rate", "fails_7d", "fails_30d", "last_failed",
             "days_since_last", "log_mean_duration", "no_row_count_rate", "versions",
             "has_definition"]
 
@@ -51,6 +54,7 @@ def task_features(task_exec: DataFrame, task_version: DataFrame,
         F.sum(failed.cast("int")).alias("fails"),
         F.sum((failed & (age_days <= 7)).cast("int")).alias("fails_7d"),
         F.sum((failed & (age_days <= 30)).cast("int")).alias("fails_30d"),
+        F.sum((age_days <= 30).cast("int")).alias("runs_30d"),
         F.max(F.struct("start_date", "exec_id", failed.alias("f"))).alias("last"),
         F.avg("duration_seconds").alias("mean_duration"),
         F.avg(F.col("row_count").isNull().cast("double")).alias("no_row_count_rate"))
@@ -59,13 +63,15 @@ def task_features(task_exec: DataFrame, task_version: DataFrame,
     defined = task_definition.select(*KEYS).distinct().withColumn("has_definition", F.lit(1.0))
     feats = (hist.join(versions, KEYS, "left").join(defined, KEYS, "left")
              .select(*KEYS,
-                     F.log1p("runs").alias("log_runs"),
+                     "runs",
+                     F.log1p(F.coalesce("runs_30d", F.lit(0))).alias("log_runs_30d"),
                      F.coalesce(F.col("fails") / F.col("finished"), F.lit(0.0)).alias("fail_rate"),
                      F.coalesce(F.col("fails_7d").cast("double"), F.lit(0.0)).alias("fails_7d"),
                      F.coalesce(F.col("fails_30d").cast("double"), F.lit(0.0)).alias("fails_30d"),
                      F.coalesce(F.col("last.f").cast("double"), F.lit(0.0)).alias("last_failed"),
-                     F.coalesce((F.unix_seconds(t) - F.unix_seconds("last.start_date")) / 86400.0,
-                                F.lit(0.0)).alias("days_since_last"),
+                     F.log1p(F.coalesce(
+                         (F.unix_seconds(t) - F.unix_seconds("last.start_date")) / 86400.0,
+                         F.lit(0.0))).alias("days_since_last"),
                      F.log1p(F.coalesce(F.greatest("mean_duration", F.lit(0.0)), F.lit(0.0)))
                      .alias("log_mean_duration"),
                      F.coalesce("no_row_count_rate", F.lit(0.0)).alias("no_row_count_rate"),
@@ -128,7 +134,7 @@ def score_tasks(model: PipelineModel, task_exec: DataFrame, task_version: DataFr
     """Probability that each task's next run fails, from its whole history."""
     feats = task_features(task_exec, task_version, task_definition, as_of)
     scored = model.transform(feats)
-    return scored.select(*KEYS, F.round(F.expm1("log_runs")).cast("long").alias("runs"), "fail_rate",
+    return scored.select(*KEYS, "runs", "fail_rate",
                          "last_failed",
                          vector_to_array("probability")[1].alias("fail_probability"))
 
