@@ -211,11 +211,3 @@ def replay_extracts(spark: SparkSession, stage: DataFrame, master: DataFrame,
         step = merge_snapshot(extract_rows(stage, ts), current, KEYS, load_ts=ts, **AUDIT)
         current = write_new_table(spark, step, job, f"{run}/step-{i:05d}")
     return current
-
-
-def snapshot_replay_job(spark: SparkSession, tables_root: str,
-                        output_path: str | None = None) -> DataFrame:
-    """Rebuild the master by replaying every staged extract; write the result."""
-    stage, master = _tables(spark, tables_root)
-    final = replay_extracts(spark, stage, master)
-    return write_new_table(spark, final, "snapshot_replay", output_path)

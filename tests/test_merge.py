@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators.merge import merge_preview, merge_snapshot
-from keelson.plans import reference_sql, sync
+from keelson.plans import reference_sql, replay, sync
 from keelson.sources.sinks import write_table
 from tests.oracle import assert_same
 
@@ -215,7 +215,7 @@ def test_two_merges_chain_through_disk(spark, sf001, scratch_dir):
     stage, master = sync._tables(spark, sf001)
     first = sync.replay_extracts(spark, stage, master, "chain-check")
     assert first.count() >= master.count()
-    assert sync.snapshot_replay_job(spark, sf001).count() == first.count()
+    assert replay.snapshot_replay_job(spark, sf001).count() == first.count()
 
 
 def test_replay_of_one_extract_equals_merge(spark, sf001):
