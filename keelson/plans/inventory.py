@@ -63,7 +63,7 @@ def resources_xml(resources: DataFrame) -> DataFrame:
                             array_to_xml(F.col("zones"), "Zone", "Zones").alias("zones_xml"))
 
 
-def resource_computed_columns(resources: DataFrame) -> DataFrame:
+def resource_derived_columns(resources: DataFrame) -> DataFrame:
     """Resources with user-style derived columns: provider namespace, tag count
     and a lower-cased resource group for case-insensitive grouping."""
     return computed_columns(resources.select("resource_id", "subscription_id",
@@ -108,5 +108,5 @@ def approx_resource_counts_job(spark: SparkSession, tables_root: str) -> DataFra
     return approx_resource_counts(Catalog(spark, tables_root)["cloud_resource"])
 
 
-def resource_computed_columns_job(spark: SparkSession, tables_root: str) -> DataFrame:
-    return resource_computed_columns(Catalog(spark, tables_root)["cloud_resource"])
+def resource_derived_columns_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    return resource_derived_columns(Catalog(spark, tables_root)["cloud_resource"])

@@ -53,3 +53,20 @@ def test_extract_filter_is_pushed(plans):
 
 def test_top_k_keeps_only_k_rows_per_partition(plans):
     assert "TakeOrderedAndProject" in plans["recent_runs"]
+
+
+def test_hot_keys_are_aggregated_not_windowed(spark, sf001):
+    """Latest-row and outcome queries use partial aggregation only: a window
+    partitioned by task or job would put a hot key's rows into one task."""
+    c = Catalog(spark, sf001)
+    frames = {
+        "latest_exec": tasks.latest_exec_per_task(c["task_exec"]),
+        "latest_started": tasks.latest_started_exec_per_task(c["task_exec"]),
+        "run_outcomes": runs.run_outcomes(c["job_poll"], AS_OF),
+        "latest_run_per_flow": runs.latest_run_per_flow(c["factory_run"]),
+        "quantiles": tasks.exec_duration_quantiles(c["task_exec"]),
+    }
+    for name, df in frames.items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan, name
+        assert "partial_" in plan or "PartialMerge" in plan or "Partial" in plan, name
