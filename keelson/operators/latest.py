@@ -53,3 +53,14 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """First ``k`` rows by ``order``; planned as a TakeOrderedAndProject,
     which keeps only k rows per partition before the final merge."""
     return df.orderBy(*order).limit(k)
+
+
+def join_latest_run(entities: DataFrame, runs: DataFrame, keys, id_col: str,
+                    columns: list[str]) -> DataFrame:
+    """Attach to each entity every run whose ``id_col`` is the highest of its
+    keys (whatever version the entity has); entities that never ran keep
+    NULLs. The highest id is found by aggregation and the runs are fetched by
+    a semi join on keys and id, never by a window over a hot key."""
+    keys = list(keys)
+    latest = rows_at_max(runs, keys, id_col).select(*keys, *columns)
+    return entities.join(latest, keys, "left")

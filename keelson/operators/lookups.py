@@ -49,3 +49,26 @@ def collapse_by_max(df: DataFrame, keys, cols) -> DataFrame:
 def join_versioned(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     """Join two versioned entities on id and version (and any other keys)."""
     return left.join(right, on, how)
+
+
+def join_filtered(df: DataFrame, dim: DataFrame, cond, where) -> DataFrame:
+    """Left join where constant conditions limit only the right side (they
+    belong in ``ON``, not ``WHERE``): the dimension is filtered first, so no
+    left row is lost."""
+    return df.join(dim.filter(where), cond, "left")
+
+
+def slot_pairs(items, slot_field: str, slots=(1, 2), names=("d1", "d2")):
+    """Per row: every pair of an element in the first slot and one in the
+    second slot of an array of structs, with NULL for a slot that has no
+    element (one all-NULL pair when neither has). Other slots are ignored.
+    Built with ``filter``/``transform`` inside the row, so unlike one join per
+    slot it needs no shuffle and keeps repeated slots apart."""
+    first, second = slots
+
+    def pick(slot):
+        chosen = F.filter(F.coalesce(items, F.array()), lambda d: d[slot_field] == slot)
+        return F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.lit(None)))
+
+    return F.flatten(F.transform(pick(first), lambda a: F.transform(
+        pick(second), lambda b: F.struct(a.alias(names[0]), b.alias(names[1])))))

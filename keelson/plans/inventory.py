@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.jsontext import array_to_xml, tags_to_json
+from keelson.functions.times import stamp_load_time
 from keelson.operators.filters import computed_columns
 from keelson.operators.flatten import to_flat_table
 from keelson.session import utc_now
@@ -27,7 +28,7 @@ def resource_inventory(resources: DataFrame, subscriptions: DataFrame,
     """Flat, timestamped snapshot of the resources of known subscriptions."""
     subs = subscriptions.select("subscription_id", "subscription_name")
     return resources.join(subs, "subscription_id", "inner").select(
-        F.lit(load_ts).cast("timestamp").alias("LoadDate"),
+        stamp_load_time(load_ts).alias("LoadDate"),
         F.col("subscription_name").alias("SubscriptionName"),
         F.col("subscription_id").alias("SubscriptionId"),
         F.col("resource_group_name").alias("ResourceGroupName"),

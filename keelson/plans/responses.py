@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.names import col
+from keelson.functions.times import stamp_load_time
 from keelson.operators.filters import below, computed_columns, exception_rows, is_blank
 from keelson.session import output_root, utc_now
 from keelson.sources import responses as R
@@ -158,7 +159,7 @@ def dq_exceptions(api_response: DataFrame, load_ts: _dt.datetime) -> DataFrame:
             .filter(F.col("endpoint").isin("customers", "salesLines", "items")
                     & (F.col("http_status") == F.lit(200)))
             .select(F.inline(found))
-            .withColumn("load_ts", F.lit(load_ts).cast("timestamp")))
+            .withColumn("load_ts", stamp_load_time(load_ts)))
 
 
 # ---------------------------------------------------------------- jobs

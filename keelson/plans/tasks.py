@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.latest import latest_by, rows_at_max
-from keelson.operators.lookups import code_labels, collapse_by_max, join_lookup
+from keelson.operators.latest import join_latest_run, latest_by, rows_at_max
+from keelson.operators.lookups import (code_labels, collapse_by_max, join_filtered,
+                                      join_lookup, slot_pairs)
 from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import Catalog
 
@@ -36,13 +37,6 @@ def check_task_list(task_version: DataFrame, types=CHECK_TYPES) -> DataFrame:
     return task_version.filter(F.col("task_type").isin(*types))
 
 
-def _slot(datasets, slot: int):
-    """Elements of ``datasets`` in one slot, or a single NULL when none."""
-    picked = F.filter(F.coalesce(datasets, F.array()), lambda d: d["dataset_id"] == slot)
-    none = F.array(F.lit(None).cast("struct<dataset_id:int,query:string,connection_guid:string>"))
-    return F.when(F.size(picked) > 0, picked).otherwise(none)
-
-
 def check_query_list(task_definition: DataFrame) -> DataFrame:
     """One flat row per check definition with its two queries side by side.
 
@@ -52,8 +46,7 @@ def check_query_list(task_definition: DataFrame) -> DataFrame:
     ``transform``/``flatten``, with no shuffle.
     """
     defs = task_definition.filter(F.col("task_type").isin(*CHECK_TYPES))
-    pairs = F.flatten(F.transform(_slot(F.col("datasets"), 1), lambda a: F.transform(
-        _slot(F.col("datasets"), 2), lambda b: F.struct(a.alias("d1"), b.alias("d2")))))
+    pairs = slot_pairs(F.col("datasets"), "dataset_id", (1, 2), ("d1", "d2"))
     single = F.array(F.struct(
         F.struct(F.lit(1).alias("dataset_id"), F.col("sql_command").alias("query"),
                  F.col("connection_guid").alias("connection_guid")).alias("d1"),
@@ -129,9 +122,7 @@ def exec_duration_quantiles(task_exec: DataFrame, accuracy: int = 10000) -> Data
                  F.percentile_approx(d, 0.95, accuracy).alias("p95")))
 
 
-def _latest_run(task_exec: DataFrame) -> DataFrame:
-    return latest_exec_per_task(task_exec).select(
-        "task_id", "task_type", "start_date", "success_ind", "row_count", "duration_seconds")
+RUN_DETAIL = ["start_date", "success_ind", "row_count", "duration_seconds"]
 
 
 def task_report(task_version: DataFrame, task_definition: DataFrame,
@@ -152,7 +143,7 @@ def task_report(task_version: DataFrame, task_definition: DataFrame,
                       "system_id", "code", ["system_name"])
     rep = join_lookup(rep, code_labels(code_list, "user", "code", "owner_email"),
                       "owner_user_id", "code", ["owner_email"])
-    rep = rep.join(_latest_run(task_exec), ["task_id", "task_type"], "left")
+    rep = join_latest_run(rep, task_exec, ["task_id", "task_type"], "exec_id", RUN_DETAIL)
     return rep.select("task_id", "task_type", "title", "system_name", "ds1_query", "ds2_query",
                       "ds1_connection_name", "ds1_host_type", "ds2_connection_name",
                       "ds2_host_type", "saved_date", "owner_email", "exception_email_cc",
@@ -177,7 +168,7 @@ def package_report(task_version: DataFrame, task_definition: DataFrame, code_lis
                       "package_type_id", "code", ["package_type"])
     rep = join_lookup(rep, code_labels(code_list, "system", "code", "system_name"),
                       "system_id", "code", ["system_name"])
-    rep = rep.join(_latest_run(task_exec), ["task_id", "task_type"], "left")
+    rep = join_latest_run(rep, task_exec, ["task_id", "task_type"], "exec_id", RUN_DETAIL)
     return rep.select("task_id", "task_type", "title", "system_name", "start_date",
                       "success_ind", "duration_seconds", "saved_date", "package_type_id",
                       "package_type")
@@ -219,10 +210,10 @@ def group_member_report(task_definition: DataFrame, task_version: DataFrame,
                        F.explode("members").alias("m"))
                .select("object_group_id", "m.object_type", "m.object_id")
                .filter(F.col("object_type").isNotNull() & (F.col("object_type") != STEP_TYPE)))
-    titles = task_version.filter(F.col("uat") == F.lit(env)).select(
-        F.col("task_type").alias("__t"), F.col("task_id").alias("__i"), "title")
+    titles = task_version.select(F.col("task_type").alias("__t"), F.col("task_id").alias("__i"),
+                                 "uat", "title")
     cond = (F.col("object_type") == F.col("__t")) & (F.col("object_id") == F.col("__i"))
-    return members.join(titles, cond, "left").select(
+    return join_filtered(members, titles, cond, F.col("uat") == F.lit(env)).select(
         "object_group_id", "object_type", "object_id", "title")
 
 

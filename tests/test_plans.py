@@ -70,3 +70,8 @@ def test_hot_keys_are_aggregated_not_windowed(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Window" not in plan, name
         assert "partial_" in plan or "PartialMerge" in plan or "Partial" in plan, name
+
+
+def test_look_back_range_reaches_the_scan(plans):
+    assert "GreaterThanOrEqual(last_updated" in plans["recent_runs"]
+    assert "LessThanOrEqual" in plans["recent_runs"]
