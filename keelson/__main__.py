@@ -1,7 +1,7 @@
-"""Run one job from the command line, e.g. with spark-submit:
+"""Run one job from the command line:
 
-    spark-submit --py-files keelson.zip -m keelson task_report s3://bucket/tables \
-        --output s3://bucket/reports/task_report/2026-07-01
+    python -m keelson task_report s3://bucket/tables --output s3://bucket/reports/2026-07-01
+    spark-submit --py-files keelson.zip keelson/__main__.py task_report s3://bucket/tables
 
 The job reads the named tables under the given folder. Jobs that write their
 own table (merges, reports, quarantines, streams) do so under the session's
@@ -20,7 +20,7 @@ from keelson.sources.sinks import write_table
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="keelson", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="keelson", description="Run one keelson job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_root", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="new folder for the job's result")
