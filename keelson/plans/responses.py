@@ -22,8 +22,6 @@ from keelson.sources import responses as R
 from keelson.sources.sinks import append_table
 from keelson.sources.tables import scan_table
 
-ITEM_COLUMNS = [f.name for f in R.ITEM_SCHEMA.fields]
-
 
 def odata_records(api_response: DataFrame) -> DataFrame:
     """One typed row per customer record of the saved OData responses."""
@@ -120,11 +118,6 @@ def company_list(api_response: DataFrame) -> DataFrame:
                              ["response_id"])
 
 
-#: Checks evaluated by the exception run, with the endpoint each reads.
-DQ_CHECKS = ("missing_email_check", "low_value_line_check", "blank_vendor_item_check",
-             "zero_price_item_check")
-
-
 def dq_exceptions(api_response: DataFrame, load_ts: _dt.datetime) -> DataFrame:
     """All exceptions of the four standard checks, tagged by check name and
     load time, from one scan of the responses.

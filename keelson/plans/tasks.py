@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.latest import join_latest_run, latest_by, rows_at_max
 from keelson.operators.lookups import (code_labels, collapse_by_max, join_filtered,
-                                      join_lookup, slot_pairs)
+                                      join_lookup, join_roles, join_versioned, slot_pairs)
 from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import Catalog
 
@@ -132,13 +132,10 @@ def task_report(task_version: DataFrame, task_definition: DataFrame,
     task's latest run (highest exec_id, whatever the version)."""
     versions = check_task_list(task_version)
     defs = check_query_list(task_definition)
-    rep = versions.join(defs, ["task_id", "task_type", "version_id"], "left")
-    conns = connection_summary(data_connection)
-    for side in ("ds1", "ds2"):
-        dim = conns.select(F.col("connection_guid").alias(f"{side}_connection"),
-                           F.col("connection_name").alias(f"{side}_connection_name"),
-                           F.col("host_type").alias(f"{side}_host_type"))
-        rep = rep.join(dim, f"{side}_connection", "left")
+    rep = join_versioned(versions, defs, ["task_id", "task_type", "version_id"], "left")
+    rep = join_roles(rep, connection_summary(data_connection), "connection_guid",
+                     {"ds1_connection": "ds1_", "ds2_connection": "ds2_"},
+                     ["connection_name", "host_type"])
     rep = join_lookup(rep, code_labels(code_list, "system", "code", "system_name"),
                       "system_id", "code", ["system_name"])
     rep = join_lookup(rep, code_labels(code_list, "user", "code", "owner_email"),
@@ -163,7 +160,7 @@ def package_report(task_version: DataFrame, task_definition: DataFrame, code_lis
     versions = task_version.filter(F.col("task_type") == PACKAGE_TYPE)
     defs = task_definition.filter(F.col("task_type") == PACKAGE_TYPE).select(
         "task_id", "version_id", "saved_date", "package_type_id")
-    rep = versions.join(defs, ["task_id", "version_id"], "left")
+    rep = join_versioned(versions, defs, ["task_id", "version_id"], "left")
     rep = join_lookup(rep, code_labels(code_list, "package_type", "code", "package_type"),
                       "package_type_id", "code", ["package_type"])
     rep = join_lookup(rep, code_labels(code_list, "system", "code", "system_name"),
