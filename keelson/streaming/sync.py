@@ -3,10 +3,11 @@
 The stage table is read as a file stream. Every micro-batch appends its rows
 to a pending area; an extract is complete once rows of a newer extract have
 arrived (or, for a run that stops when the landing area is drained, at the
-end of the run). Complete extracts are merged into the master in ascending
+end of the run). Complete extracts are applied to the master in ascending
 ``extract_ts`` with ``load_ts = extract_ts`` (the rules of
-:func:`keelson.operators.merge.merge_snapshot`) and each merged state is
-written as a new version of the master, numbered by its extract time.
+:func:`keelson.operators.merge.merge_snapshot`), all of a micro-batch's
+complete extracts in one pass, and the merged state is written as a new
+version of the master, numbered by the newest extract it includes.
 
 Restarting from the checkpoint cannot apply an extract twice or skip one:
 the master's version log says which extract was applied last, rows of
@@ -19,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.merge import merge_snapshot
-from keelson.plans.sync import AUDIT, KEYS
+from keelson.plans.replay import replay_in_one_pass
 from keelson.session import new_table_path
 from keelson.sources.tables import scan_table, stream_table
 from keelson.streaming.versions import VersionedTable
@@ -55,21 +55,23 @@ class SnapshotSync:
         rows.write.mode("append").parquet(self.pending)
 
     def apply_complete(self, flush: bool = False) -> None:
-        """Merge every complete pending extract, oldest first. Only the list of
-        pending extract times (one value per extract) reaches the driver."""
+        """Apply every complete pending extract, oldest first, in one pass
+        from the current master (see :mod:`keelson.plans.replay`), and commit
+        the result as one version numbered by the newest applied extract.
+        Only the list of pending extract times reaches the driver."""
         rows = self._pending_rows()
         if rows is None:
             return
-        times = (rows.select("extract_ts", F.unix_micros("extract_ts").alias("us")).distinct()
-                 .orderBy("us").collect())
+        times = [r[0] for r in rows.select(F.unix_micros("extract_ts").alias("us"))
+                 .distinct().orderBy("us").collect()]
         ready = times if flush else times[:-1]
-        for ts, micros in ready:
-            current = self.master.current()
-            target = self.initial if current is None else current
-            source = rows.filter(F.unix_micros("extract_ts") == F.lit(micros)).drop("extract_ts")
-            merged = merge_snapshot(source, target, KEYS, load_ts=F.timestamp_micros(F.lit(micros)),
-                                    **AUDIT)
-            self.master.commit(merged, micros)
+        if not ready:
+            return
+        upto = ready[-1]
+        current = self.master.current()
+        target = self.initial if current is None else current
+        batch = rows.filter(F.unix_micros("extract_ts") <= F.lit(upto))
+        self.master.commit(replay_in_one_pass(batch, target), upto)
 
     def current(self) -> DataFrame:
         current = self.master.current()
