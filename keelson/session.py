@@ -19,9 +19,22 @@ RECOMMENDED_CONF = {
     # below this size; larger sides stay sort-merge joins.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    # Shuffle partitions are coalesced towards this size after each stage,
+    # so a generous initial partition count costs little on small inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Shuffle sizing for a cluster: start with enough partitions that each
+    holds about 128 MB of the input (at least three per core) and let
+    adaptive execution coalesce them."""
+    by_size = (input_bytes // (128 << 20)) if input_bytes else 0
+    partitions = max(3 * total_cores, by_size)
+    return {"spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+
+
 def build_session(master: str | None = None, app_name: str = "keelson",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
