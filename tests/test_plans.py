@@ -75,3 +75,15 @@ def test_hot_keys_are_aggregated_not_windowed(spark, sf001):
 def test_look_back_range_reaches_the_scan(plans):
     assert "GreaterThanOrEqual(last_updated" in plans["recent_runs"]
     assert "LessThanOrEqual" in plans["recent_runs"]
+
+
+def test_every_batch_job_stays_in_the_jvm(spark, sf001):
+    from keelson.jobs import JOBS
+    skip = {"run_gate", "task_failure_model"}
+    for name, job in sorted(JOBS.items()):
+        if name.startswith("stream_") or name in skip:
+            continue
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
+                    "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
