@@ -5,9 +5,8 @@ to a pending area; an extract is complete once rows of a newer extract have
 arrived (or, for a run that stops when the landing area is drained, at the
 end of the run). Complete extracts are applied to the master in ascending
 ``extract_ts`` with ``load_ts = extract_ts`` (the rules of
-:func:`keelson.operators.merge.merge_snapshot`), all of a micro-batch's
-complete extracts in one pass, and the merged state is written as a new
-version of the master, numbered by the newest extract it includes.
+:func:`keelson.operators.merge.merge_snapshot`) and each merged state is
+written as a new version of the master, numbered by its extract time.
 
 Restarting from the checkpoint cannot apply an extract twice or skip one:
 the master's version log says which extract was applied last, rows of
@@ -55,23 +54,19 @@ class SnapshotSync:
         rows.write.mode("append").parquet(self.pending)
 
     def apply_complete(self, flush: bool = False) -> None:
-        """Apply every complete pending extract, oldest first, in one pass
-        from the current master (see :mod:`keelson.plans.replay`), and commit
-        the result as one version numbered by the newest applied extract.
-        Only the list of pending extract times reaches the driver."""
+        """Apply every complete pending extract, oldest first, each as one
+        new version of the master numbered by its extract time. Only the list
+        of pending extract times reaches the driver."""
         rows = self._pending_rows()
         if rows is None:
             return
         times = [r[0] for r in rows.select(F.unix_micros("extract_ts").alias("us"))
                  .distinct().orderBy("us").collect()]
-        ready = times if flush else times[:-1]
-        if not ready:
-            return
-        upto = ready[-1]
-        current = self.master.current()
-        target = self.initial if current is None else current
-        batch = rows.filter(F.unix_micros("extract_ts") <= F.lit(upto))
-        self.master.commit(replay_in_one_pass(batch, target), upto)
+        for micros in (times if flush else times[:-1]):
+            current = self.master.current()
+            target = self.initial if current is None else current
+            extract = rows.filter(F.unix_micros("extract_ts") == F.lit(micros))
+            self.master.commit(replay_in_one_pass(extract, target), micros)
 
     def current(self) -> DataFrame:
         current = self.master.current()
