@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,10 +30,12 @@ def land(df, root, name, chunk_col, chunks):
           .write.mode("append").parquet(path)
 
 
-def test_current_status_and_latest_run_survive_restart(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("folder", ["source_dir", "odd"])
+def test_current_status_and_latest_run_survive_restart(spark, request, folder, scratch_dir):
+    source_dir = request.getfixturevalue(folder)
     root = os.path.join(scratch_dir, "tables")
-    polls = spark.read.parquet(f"{sf001}/job_poll.parquet")
-    execs = spark.read.parquet(f"{sf001}/task_exec.parquet")
+    polls = spark.read.parquet(f"{source_dir}/job_poll.parquet")
+    execs = spark.read.parquet(f"{source_dir}/task_exec.parquet")
     # Chunks by a hash of the id: arrival order has nothing to do with time.
     p = polls.withColumn("c", F.abs(F.xxhash64("poll_id")) % 4)
     e = execs.withColumn("c", F.abs(F.xxhash64("exec_id")) % 4)
@@ -52,9 +56,11 @@ def test_current_status_and_latest_run_survive_restart(spark, sf001, scratch_dir
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_missing_email_emits_each_response_once(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("folder", ["source_dir", "odd"])
+def test_missing_email_emits_each_response_once(spark, request, folder, scratch_dir):
+    source_dir = request.getfixturevalue(folder)
     root = os.path.join(scratch_dir, "tables")
-    api = spark.read.parquet(f"{sf001}/api_response.parquet") \
+    api = spark.read.parquet(f"{source_dir}/api_response.parquet") \
                .withColumn("c", F.col("response_id") % 3)
     land(api, root, "api_response", "c", [0])
     state = f"{scratch_dir}/emails"
@@ -62,14 +68,16 @@ def test_missing_email_emits_each_response_once(spark, sf001, scratch_dir):
     status.stream_missing_email(spark, root, state)
     land(api, root, "api_response", "c", [1, 2])
     got = status.stream_missing_email(spark, root, state, max_files_per_trigger=1)
-    want = responses.missing_email_check(spark.read.parquet(f"{sf001}/api_response.parquet"))
+    want = responses.missing_email_check(spark.read.parquet(f"{source_dir}/api_response.parquet"))
     assert rows_of_spark(got.drop("response_id")) == rows_of_spark(want)
 
 
-def test_snapshot_sync_stream_equals_replay(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("folder", ["source_dir", "odd"])
+def test_snapshot_sync_stream_equals_replay(spark, request, folder, scratch_dir):
+    source_dir = request.getfixturevalue(folder)
     root = os.path.join(scratch_dir, "tables")
-    stage = spark.read.parquet(f"{sf001}/account_stage.parquet")
-    master = spark.read.parquet(f"{sf001}/account_master.parquet")
+    stage = spark.read.parquet(f"{source_dir}/account_stage.parquet")
+    master = spark.read.parquet(f"{source_dir}/account_master.parquet")
     master.write.parquet(os.path.join(root, "account_master.parquet"))
     times = [r[0] for r in stage.select("extract_ts").distinct().orderBy("extract_ts").collect()]
     staged = stage.withColumn("c", F.dense_rank().over(Window.orderBy("extract_ts")))
@@ -82,9 +90,11 @@ def test_snapshot_sync_stream_equals_replay(spark, sf001, scratch_dir):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_outcome_stream_equals_batch_and_never_repeats(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("folder", ["source_dir", "odd"])
+def test_outcome_stream_equals_batch_and_never_repeats(spark, request, folder, scratch_dir):
+    source_dir = request.getfixturevalue(folder)
     root = os.path.join(scratch_dir, "tables")
-    polls = spark.read.parquet(f"{sf001}/job_poll.parquet")
+    polls = spark.read.parquet(f"{source_dir}/job_poll.parquet")
     # Chunks follow time, so no poll arrives more than the lateness behind.
     bounds = polls.agg(F.min("polled_at"), F.max("polled_at")).first()
     span = (bounds[1] - bounds[0]) / 4
