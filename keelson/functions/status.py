@@ -30,8 +30,9 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the variant holds a JSON object: only an object casts to a
+    struct (here one without fields, which reads nothing from it)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def parse_utc(text: Column) -> Column:
