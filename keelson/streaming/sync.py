@@ -38,6 +38,9 @@ class SnapshotSync:
         return self.master.latest_version()
 
     def _pending_rows(self) -> DataFrame | None:
+        """Pending rows of extracts newer than the last applied one. The
+        pending area is partitioned by extract time, so the filter prunes
+        whole folders and applied extracts are never read again."""
         try:
             rows = self.spark.read.parquet(self.pending)
         except Exception as err:
@@ -45,13 +48,15 @@ class SnapshotSync:
                 return None
             raise
         last = self._last_applied_us()
-        return rows if last is None else rows.filter(F.unix_micros("extract_ts") > F.lit(last))
+        return rows if last is None else rows.filter(F.col("extract_us") > F.lit(last))
 
     def add_batch(self, batch: DataFrame) -> None:
         """Keep the rows of extracts newer than the last applied one."""
         last = self._last_applied_us()
-        rows = batch if last is None else batch.filter(F.unix_micros("extract_ts") > F.lit(last))
-        rows.write.mode("append").parquet(self.pending)
+        rows = batch.withColumn("extract_us", F.unix_micros("extract_ts"))
+        if last is not None:
+            rows = rows.filter(F.col("extract_us") > F.lit(last))
+        rows.write.mode("append").partitionBy("extract_us").parquet(self.pending)
 
     def apply_complete(self, flush: bool = False) -> None:
         """Apply every complete pending extract, oldest first, each as one
@@ -60,12 +65,11 @@ class SnapshotSync:
         rows = self._pending_rows()
         if rows is None:
             return
-        times = [r[0] for r in rows.select(F.unix_micros("extract_ts").alias("us"))
-                 .distinct().orderBy("us").collect()]
+        times = [r[0] for r in rows.select("extract_us").distinct().orderBy("extract_us").collect()]
         for micros in (times if flush else times[:-1]):
             current = self.master.current()
             target = self.initial if current is None else current
-            extract = rows.filter(F.unix_micros("extract_ts") == F.lit(micros))
+            extract = rows.filter(F.col("extract_us") == F.lit(micros)).drop("extract_us")
             self.master.commit(replay_in_one_pass(extract, target), micros)
 
     def current(self) -> DataFrame:
