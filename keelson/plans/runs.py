@@ -144,17 +144,30 @@ def failed_runs(outcomes: DataFrame) -> DataFrame:
                    .select("job_id", "failure_reason")
 
 
-def run_gate(failed: DataFrame) -> DataFrame:
-    """One row ``(failed_jobs, passed)``; evaluating it raises an error that
-    names a failed job and its reason when any job failed."""
+def gate_summary(failed: DataFrame) -> DataFrame:
+    """One row: the number of failed jobs, whether the gate passes, and one
+    failed job with its reason (the smallest job id) for the error message."""
     summary = failed.agg(
         F.count(F.lit(1)).alias("failed_jobs"),
         F.min(F.struct("job_id", "failure_reason")).alias("example"))
+    return summary.select("failed_jobs", (F.col("failed_jobs") == 0).alias("passed"),
+                          F.col("example.job_id").alias("example_job_id"),
+                          F.col("example.failure_reason").alias("example_reason"))
+
+
+def enforce_gate(summary: DataFrame) -> DataFrame:
+    """``(failed_jobs, passed)``; evaluating it raises an error that names a
+    failed job and its reason when any job failed."""
     message = F.concat(F.lit("run gate: "), F.col("failed_jobs").cast("string"),
-                       F.lit(" job(s) failed, e.g. "), F.col("example.job_id"),
-                       F.lit(": "), F.coalesce(F.col("example.failure_reason"), F.lit("")))
-    gated = fail_when(summary, F.col("failed_jobs") > 0, message)
-    return gated.select("failed_jobs", (F.col("failed_jobs") == 0).alias("passed"))
+                       F.lit(" job(s) failed, e.g. "), F.col("example_job_id"),
+                       F.lit(": "), F.coalesce(F.col("example_reason"), F.lit("")))
+    return fail_when(summary, F.col("failed_jobs") > 0, message).select("failed_jobs", "passed")
+
+
+def run_gate(failed: DataFrame) -> DataFrame:
+    """One row ``(failed_jobs, passed)``; evaluating it raises an error that
+    names a failed job and its reason when any job failed."""
+    return enforce_gate(gate_summary(failed))
 
 
 def recent_runs(factory_run: DataFrame, as_of: _dt.datetime, days: int = 700,
@@ -249,9 +262,14 @@ def failed_runs_job(spark: SparkSession, tables_root: str, as_of=None,
 
 
 def run_gate_job(spark: SparkSession, tables_root: str, as_of=None,
-                 timeout="60 minutes", grace="1 minute") -> DataFrame:
-    """The deployment gate: raises when collected if any job failed."""
-    return run_gate(failed_runs(_outcomes(spark, tables_root, as_of, timeout, grace)))
+                 timeout="60 minutes", grace="1 minute",
+                 output_path: str | None = None) -> DataFrame:
+    """The deployment gate. The gate row (with one failed job and its reason)
+    is written as a table first, so the outcome is recorded; the returned
+    ``(failed_jobs, passed)`` then raises when evaluated if any job failed."""
+    failed = failed_runs(_outcomes(spark, tables_root, as_of, timeout, grace))
+    recorded = write_new_table(spark, gate_summary(failed), "run_gate", output_path)
+    return enforce_gate(recorded)
 
 
 def default_run_as_of(factory_run: DataFrame) -> _dt.datetime:

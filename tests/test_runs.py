@@ -120,3 +120,12 @@ def test_run_jobs_match_sql(spark, request, name, folder):
     root = request.getfixturevalue(folder)
     job_fn = getattr(runs, f"{name}_job")
     assert assert_same(job_fn(spark, root), root, reference_sql(name)) > 0
+
+
+def test_gate_job_records_the_row_before_failing(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/gate"
+    with pytest.raises(Exception, match="job\\(s\\) failed, e.g. "):
+        runs.run_gate_job(spark, sf001, output_path=path).collect()
+    row = spark.read.parquet(path).first()
+    assert row.failed_jobs == runs.failed_runs_job(spark, sf001).count() > 0
+    assert row.passed is False and row.example_job_id is not None
