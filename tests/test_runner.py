@@ -29,3 +29,12 @@ def test_cluster_sizing():
     assert cluster_conf(8)["spark.sql.shuffle.partitions"] == "24"
     conf = cluster_conf(4000, 100 * (1 << 40))
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 8192
+
+
+def test_output_paths_are_new_and_under_the_shared_folder(spark):
+    from keelson.session import new_table_path, output_root
+    root = output_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = new_table_path(spark, "job"), new_table_path(spark, "job")
+    assert first != second
+    assert first.startswith(f"{root}/keelson/job/")
