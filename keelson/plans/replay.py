@@ -42,21 +42,23 @@ PROTECTED = ("_note", "_crm_owner")
 def replay_in_one_pass(stage: DataFrame, master: DataFrame) -> DataFrame:
     """Final master after applying every extract of ``stage`` in time order,
     each with load_ts = its extract_ts (equal to replaying them one by one)."""
-    steps = stage.select("extract_ts").distinct().select(
-        "extract_ts",
-        F.dense_rank().over(Window.orderBy("extract_ts")).alias("j"),
-        F.lag("extract_ts").over(Window.orderBy("extract_ts")).alias("prev_ts"))
-    # One value per extract reaches the driver: the number of extracts and
-    # the time of the newest one.
-    last = steps.agg(F.count(F.lit(1)).alias("n"),
-                     F.max(F.unix_micros("extract_ts")).alias("us")).first()
-    n = last["n"]
+    # The extract times reach the driver (one value per load) and come back
+    # as a literal map from time to step number, so no branch of the plan
+    # has to number the extracts again.
+    times = [r[0] for r in stage.select(F.unix_micros("extract_ts").alias("us")).distinct()
+             .orderBy("us").collect()]
+    n = len(times)
     if n == 0:
         return master
-    e_n = F.timestamp_micros(F.lit(last["us"]))
+    e_n = F.timestamp_micros(F.lit(times[-1]))
+    step_of = F.create_map(*[F.lit(x) for i, us in enumerate(times) for x in (us, i + 1)])
+    prev_of = F.create_map(*[F.lit(x) for i, us in enumerate(times[1:]) for x in (us, times[i])])
     payload = F.struct(*[F.col(c) for c in PAYLOAD])
 
-    rows = stage.join(steps, "extract_ts")
+    us = F.unix_micros("extract_ts")
+    rows = stage.withColumns({"j": step_of[us],
+                              "prev_ts": F.timestamp_micros(prev_of[us]) if n > 1
+                              else F.lit(None).cast("timestamp")})
     keyed = rows.filter(F.col(KEY).isNotNull())
     # Per key and extract: smallest and greatest payload; they differ exactly
     # when the extract holds more than one distinct row for the key.
