@@ -187,7 +187,8 @@ def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=Non
         same_payload = same_payload & col(c).eqNullSafe(F.col(_SRC.format(c)))
 
     def matched_target_only(c: str) -> Column:
-        """Value of target column ``c`` for rows of the left join."""
+        """Value of target column ``c`` for join rows that carry a target row
+        (matched or target only)."""
         old = col(c)
         if c in spec.payload:
             if stamps == "on_change":
