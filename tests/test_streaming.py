@@ -130,3 +130,43 @@ def test_outcome_stream_equals_batch_and_never_repeats(spark, request, folder, s
     assert timed_out_ids <= set(got_rows)
     assert rows_of_spark(got_alerts) == rows_of_spark(
         runs.failed_runs(got))
+
+
+def test_outcome_stream_with_polls_out_of_order(spark, scratch_dir):
+    # Status polls below are made up for the test.
+    import json
+
+    from keelson.sources.tables import TABLE_SCHEMAS
+
+    base = dt.datetime(2025, 6, 1)
+
+    def poll(pid, job, minutes, status, http=200):
+        at = base + dt.timedelta(minutes=minutes)
+        body = json.dumps({"status": status, "startTimeUtc": "2025-06-01T00:00:10Z",
+                           "endTimeUtc": None, "failureReason": "boom" if status == "Failed" else None})
+        return (pid, job, base, at, at, http, body if http == 200 else "")
+
+    rows = [poll(1, "a", 5, "InProgress"), poll(2, "a", 20, "Completed"),
+            poll(3, "b", 10, "InProgress"), poll(4, "b", 15, "", 500), poll(5, "b", 30, "Failed"),
+            poll(6, "c", 59, "InProgress"), poll(7, "c", 61, "InProgress"), poll(8, "c", 70, "Completed"),
+            poll(9, "d", 5, "InProgress"),
+            poll(10, "e", 40, "Cancelled"), poll(11, "e", 35, "InProgress")]
+    closing = poll(99, "z", 60 * 48, "InProgress")
+    root = os.path.join(scratch_dir, "tables")
+    path = os.path.join(root, "job_poll.parquet")
+    schema = TABLE_SCHEMAS["job_poll"]
+    # Later polls land first; earlier ones arrive in the next files.
+    for chunk in ([rows[1], rows[4], rows[7], rows[9]], [rows[0], rows[2], rows[3], rows[10]],
+                  [rows[5], rows[6], rows[8]], [closing]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(path)
+    state = f"{scratch_dir}/outcomes"
+    got = {r.job_id: (r.status, r.failure_reason)
+           for r in outcomes.stream_run_outcomes(spark, root, state, max_files_per_trigger=1).collect()}
+    polls = spark.createDataFrame(rows + [closing], schema)
+    watermark = base + dt.timedelta(minutes=60 * 48) - dt.timedelta(hours=24)
+    want = {r.job_id: (r.status, r.failure_reason)
+            for r in runs.run_outcomes(polls, watermark).collect()}
+    # z's only poll comes two days after its trigger, so no poll counts.
+    assert want == {"a": ("Completed", None), "b": ("Failed", "boom"), "c": ("TimedOut", None),
+                    "d": ("TimedOut", None), "e": ("Cancelled", None), "z": ("TimedOut", None)}
+    assert got == want
