@@ -8,7 +8,7 @@ are never physically removed.
 Plan shape: one full outer sort-merge join on the merge key. The source is
 hash-partitioned on the key once, then made distinct and counted per key;
 both reuse that partitioning, so they add no shuffle. The target is
-shuffled once. The check for keys matching more than once compares those
+shuffled once. Rows with a NULL key never match and bypass the join. The check for keys matching more than once compares those
 per-key counts row by row after the join, and one projection then writes
 every column for the three cases (matched, target only, source only).
 
@@ -113,36 +113,54 @@ def _ts(value) -> Column:
 
 def _prepare(source: DataFrame, target: DataFrame, spec: MergeSpec, key_collation):
     """Full outer join of target and de-duplicated source on the merge key,
-    with the guard against keys that match more than once."""
+    with the guard against keys that match more than once.
+
+    Rows with a NULL key part never match, so they bypass the join: NULL-key
+    source rows become inserts and NULL-key target rows target-only rows.
+    Otherwise every such row would hash to one join partition, and a full
+    outer join cannot be split by adaptive skew handling.
+    """
     nk = len(spec.keys)
     src = source.select(*[col(c) for c in spec.keys + spec.payload])
     src = src.select(*[col(c).alias(_SRC.format(c)) for c in src.columns],
                      *[_norm(col(k), key_collation).alias(_SMK.format(i))
                        for i, k in enumerate(spec.keys)])
     smk = [F.col(_SMK.format(i)) for i in range(nk)]
+    src_has_key = F.lit(True)
+    for c in smk:
+        src_has_key = src_has_key & c.isNotNull()
     # One shuffle on the key: the distinct (exact repeated rows count once),
     # the count of source rows per key and the join all reuse it.
-    src = src.repartition(*smk).distinct()
-    src = src.withColumn(_SN, F.count(F.lit(1)).over(Window.partitionBy(*smk)))
-    src = src.withColumn(_HIT, F.lit(True))
+    keyed_src = src.filter(src_has_key).repartition(*smk).distinct()
+    keyed_src = keyed_src.withColumn(_SN, F.count(F.lit(1)).over(Window.partitionBy(*smk)))
+    keyed_src = keyed_src.withColumn(_HIT, F.lit(True))
+    # NULL-key source rows: de-duplicated by all columns, which spreads them.
+    null_src = src.filter(~src_has_key).distinct().withColumn(_HIT, F.lit(True))
 
     tgt = target.select(*[col(c) for c in spec.target_columns],
                         *[_norm(col(k), key_collation).alias(_MK.format(i))
                           for i, k in enumerate(spec.keys)],
                         F.lit(True).alias(_THIT))
     mk = [F.col(_MK.format(i)) for i in range(nk)]
+    tgt_has_key = F.lit(True)
+    for c in mk:
+        tgt_has_key = tgt_has_key & c.isNotNull()
+    keyed_tgt = tgt.filter(tgt_has_key)
+    null_tgt = tgt.filter(~tgt_has_key)
     if key_collation is not None:
-        tgt = tgt.withColumn(_TM, F.count(F.lit(1)).over(Window.partitionBy(*mk)))
-    on = [tgt[_MK.format(i)] == src[_SMK.format(i)] for i in range(nk)]
-    joined = tgt.join(src, on, "full_outer")
+        keyed_tgt = keyed_tgt.withColumn(_TM, F.count(F.lit(1)).over(Window.partitionBy(*mk)))
+    on = [keyed_tgt[_MK.format(i)] == keyed_src[_SMK.format(i)] for i in range(nk)]
+    joined = keyed_tgt.join(keyed_src, on, "full_outer")
     both = F.col(_HIT).isNotNull() & F.col(_THIT).isNotNull()
     twice = both & (F.col(_SN) > 1)
     if key_collation is not None:
         twice = twice | (both & (F.col(_TM) > 1))
     key_text = F.concat_ws(", ", *[F.coalesce(col(k).cast("string"), F.lit("NULL"))
                                    for k in spec.keys])
-    return fail_when(joined, twice,
-                     F.concat(F.lit("merge key matched more than once: "), key_text))
+    joined = fail_when(joined, twice,
+                       F.concat(F.lit("merge key matched more than once: "), key_text))
+    return (joined.unionByName(null_tgt, allowMissingColumns=True)
+            .unionByName(null_src, allowMissingColumns=True))
 
 
 def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=None,
