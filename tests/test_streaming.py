@@ -170,3 +170,30 @@ def test_outcome_stream_with_polls_out_of_order(spark, scratch_dir):
     assert want == {"a": ("Completed", None), "b": ("Failed", "boom"), "c": ("TimedOut", None),
                     "d": ("TimedOut", None), "e": ("Cancelled", None), "z": ("TimedOut", None)}
     assert got == want
+
+
+def test_current_status_keeps_the_newest_poll_whatever_the_arrival(spark, scratch_dir):
+    # Status polls below are made up for the test.
+    import json
+
+    from keelson.sources.tables import TABLE_SCHEMAS
+
+    base = dt.datetime(2025, 6, 1)
+
+    def poll(pid, job, minutes, status, http=200):
+        at = base + dt.timedelta(minutes=minutes)
+        return (pid, job, base, at, at, http, json.dumps({"status": status}) if http == 200 else "")
+
+    root = os.path.join(scratch_dir, "tables")
+    path = os.path.join(root, "job_poll.parquet")
+    schema = TABLE_SCHEMAS["job_poll"]
+    batches = [[poll(2, "a", 20, "Completed"), poll(5, "b", 10, "InProgress")],
+               [poll(1, "a", 5, "InProgress"), poll(6, "b", 30, "Failed"), poll(7, "b", 40, "", 500)],
+               [poll(3, "a", 20, "Queued"), poll(8, "c", 1, "NotStarted")]]
+    state = f"{scratch_dir}/status"
+    for chunk in batches:
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(path)
+        got = status.stream_current_status(spark, root, state)
+    # Ties on polled_at go to the greater poll id; failed requests never count.
+    assert {r.job_id: r.status for r in got.collect()} == \
+        {"a": "Queued", "b": "Failed", "c": "NotStarted"}
