@@ -4,6 +4,7 @@ into the Parquet scan."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -87,3 +88,11 @@ def test_every_batch_job_stays_in_the_jvm(spark, sf001):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_merge_join_sees_only_non_null_keys(plans):
+    # Both sides are filtered to non-NULL keys before the join; rows with a
+    # NULL key are unioned in around it.
+    plan = plans["snapshot_merge"]
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+    assert len(set(re.findall(r"isnotnull\(account_no#\d+\)", plan))) >= 2
