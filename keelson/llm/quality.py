@@ -21,7 +21,7 @@ from keelson.llm.words import mix, text_buffer, text_slices, window_hashes, word
 
 FEATURE_BITS = 18
 #: Labelled documents that the model is fitted on, at most.
-MAX_LABELLED = 12_000
+MAX_LABELLED = 8_000
 PASSES = 15
 COST = 1.0
 
@@ -92,13 +92,14 @@ def fit(found: np.ndarray, bounds: np.ndarray, labels: np.ndarray, seed: int = 0
     if len(labels) < 5 or len(set(labels.tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(size, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
+    owner = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(bounds))
     training = np.arange(len(labels)) % 5 != 4
     if len(set(labels[training].tolist())) < 2:
         training[:] = True
     counts = [np.bincount(found[(training & (labels == side))[owner]], minlength=size) + 1.0 for side in (1, 0)]
     ratios = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     ratios[(counts[0] == 1) & (counts[1] == 1)] = 0
+    ratios = ratios.astype(np.float32)
 
     # Dual coordinate descent on min |w|^2 / 2 + C sum max(0, 1 - y w.x); the
     # rarer class weighs as much as the other.
