@@ -119,7 +119,7 @@ def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def digests(texts: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(t or b"").hexdigest() for t in texts.cast(pa.binary()).to_pylist()])
 
-    for batch in batches:
+    for batch in (b.slice(start, 256) for b in batches for start in range(0, b.num_rows, 256)):
         ids = batch.column("ids")
         sizes = pc.list_value_length(ids)
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))

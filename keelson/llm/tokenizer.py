@@ -16,6 +16,7 @@ look-ups. Decoding emits the labels of the arcs.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections.abc import Callable, Iterator
@@ -32,8 +33,8 @@ from tokenizers import Tokenizer
 from keelson.llm.words import text_slices
 
 #: Words whose tokens, and token pairs whose arcs, are remembered by a worker.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_ARCS = 500_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_ARCS = 250_000
 #: Characters beyond Latin letters, and separators on which Python splits but tokenizers don't.
 _NOT_PLAIN = re.compile("[^\0-\x1b\x20-\u024f]")
 
@@ -54,26 +55,34 @@ class Automaton:
         #: Arcs taken away: for each token, the tokens that may no longer follow
         #: it and the order of the merge that took them.
         self.removed: dict[int, dict[int, int]] = {}
-        #: Whose removals the state behind a token has, and up to which merge:
-        #: its own, and what its right part had when the token was made.
-        self.inherits: dict[int, list[tuple[int, int]]] = {}
-        #: Through which arcs a token's arc came to be, and up to which merge.
-        self.stands_on: dict[int, list[tuple[int, int]]] = {}
-        never = len(merges)
-        for token in vocab.values():
-            self.inherits[token] = self.stands_on[token] = [(token, never)]
+        #: For each token the merge that made it: order, left and right token.
+        self.made: dict[int, tuple[int, int, int]] = {}
         for order, (left, right) in enumerate(merges):
-            a, b, ab = vocab[left], vocab[right], vocab[left + right]
+            a, b = vocab[left], vocab[right]
             self.removed.setdefault(a, {}).setdefault(b, order)
-            self.inherits[ab] = [(ab, never), *((t, min(o, order)) for t, o in self.inherits[b])]
-            self.stands_on[ab] = [(ab, never), *((t, min(o, order)) for t, o in self.stands_on[a])]
+            self.made[vocab[left + right]] = (order, a, b)
         self.arcs: dict[tuple[int, int], bool] = {}
 
+    def _inherited(self, token: int, side: int) -> list[tuple[int, int]]:
+        """The token, its part on one side (1 left, 2 right), that part's part and so
+        on, each with the first merge from which on the token no longer follows it."""
+        until = len(self.made)
+        chain = [(token, until)]
+        while made := self.made.get(token):
+            token, until = made[side], min(until, made[0])
+            chain.append((token, until))
+        return chain
+
     def _may_follow(self, before: int, after: int) -> bool:
-        """Whether the state that ``before`` leads to has an arc ``after``."""
-        for left, until in self.inherits[before]:
+        """Whether the state that ``before`` leads to has an arc ``after``.
+
+        The state has the removals that its right part had when the token was
+        made; the arc was added where its left part had one.
+        """
+        arcs = self._inherited(after, 1)
+        for left, until in self._inherited(before, 2):
             if gone := self.removed.get(left):
-                for right, made in self.stands_on[after]:
+                for right, made in arcs:
                     order = gone.get(right)
                     # A merge takes an arc away before it adds its own.
                     if order is not None and order < until and order <= made:
@@ -127,7 +136,7 @@ def _remember(known: dict[str, bytes], key: str, value: bytes) -> bytes:
 
 
 class TextEncoder:
-    """Encode and decode whole texts as a tokenizer file describes."""
+    """Encode whole texts as a tokenizer file describes."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -147,8 +156,6 @@ class TextEncoder:
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
         self.bytes = {letter: b for b, letter in enumerate(self.letters)}
-        labels = {i: t for t, i in {**model["vocab"], **self.special}.items()}
-        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
@@ -178,6 +185,17 @@ class TextEncoder:
         return np.frombuffer(b"".join(
             np.int32(self.special[p]).tobytes() if p in self.special else self._encode_part(p) for p in parts), np.int32)
 
+
+class TokenLabels:
+    """The text of every token of a tokenizer file."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        labels = {i: t for t, i in spec["model"]["vocab"].items()} | {
+            t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """Text of each list of ids: the labels of its arcs, joined by spaces."""
         labels = self.labels.take(ids.flatten())
@@ -186,14 +204,10 @@ class TextEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), labels), " ")
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
-
-
-def _encoder(name: str) -> TextEncoder:
-    """The worker's encoder for a file that was shipped with the job."""
-    if name not in _ENCODERS:
-        _ENCODERS[name] = TextEncoder(SparkFiles.get(name))
-    return _ENCODERS[name]
+@functools.cache
+def _shipped(kind: type, name: str) -> TextEncoder | TokenLabels:
+    """What a worker needs of a tokenizer file that was sent with the job."""
+    return kind(SparkFiles.get(name))
 
 
 def _ship(spark: SparkSession, path: str) -> str:
@@ -204,7 +218,7 @@ def _ship(spark: SparkSession, path: str) -> str:
 
 def _encoding(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+        encoder = _shipped(TextEncoder, name)
         for batch in text_slices(batches, "text"):
             ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -215,12 +229,12 @@ def _encoding(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 def _decoding(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+        labels = _shipped(TokenLabels, name)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("ids"), encoder.decode(part.column("ids"))],
+                    [part.column("doc_id"), part.column("ids"), labels.decode(part.column("ids"))],
                     names=["doc_id", "ids", "text"])
     return decode
 
