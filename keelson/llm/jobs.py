@@ -3,13 +3,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,20 +110,6 @@ def archive_pages_job(spark: SparkSession, tables_root: str) -> DataFrame:
         .alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))
 
 
-def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(t or b"").hexdigest() for t in texts.cast(pa.binary()).to_pylist()])
-
-    for batch in (b.slice(start, 256) for b in batches for start in range(0, b.num_rows, 256)):
-        ids = batch.column("ids")
-        sizes = pc.list_value_length(ids)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        written = pc.binary_join(pa.ListArray.from_arrays(offsets, ids.flatten().cast(pa.string())), " ")
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), sizes.cast(pa.int64()), digests(written), digests(batch.column("text"))],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def tokenize_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text they decode to.
 
@@ -136,7 +117,10 @@ def tokenize_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     decoded = tokenizer.decode_ids(spark, tokenizer.encode_texts(spark, docs, path), path)
-    return decoded.mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def tokens_job(spark: SparkSession, tables_root: str) -> DataFrame:

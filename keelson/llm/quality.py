@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,10 +178,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
 def quality_score(model: QualityModel, text: Column) -> Column:
     """Score from 0 to 1 of each whole text; higher means label 1 is likelier."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
         parts = [model.scores(b.column("text")) for b in text_slices(iter([batch]), "text")]
-        return pd.Series(np.concatenate(parts) if parts else np.empty(0))
+        return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
     return score(text)

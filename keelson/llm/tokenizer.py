@@ -33,8 +33,8 @@ from tokenizers import Tokenizer
 from keelson.llm.words import text_slices
 
 #: Words whose tokens, and token pairs whose arcs, are remembered by a worker.
-REMEMBERED_WORDS = 150_000
-REMEMBERED_ARCS = 250_000
+REMEMBERED_WORDS = 80_000
+REMEMBERED_ARCS = 120_000
 #: Characters beyond Latin letters, and separators on which Python splits but tokenizers don't.
 _NOT_PLAIN = re.compile("[^\0-\x1b\x20-\u024f]")
 
@@ -159,6 +159,11 @@ class TextEncoder:
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free what was remembered, as a worker may stay idle after its task."""
+        for known in (self.words, self.chunks, self.automaton.arcs):
+            known.clear()
+
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word of a split text."""
         found = self.words.get(word)
@@ -224,6 +229,7 @@ def _encoding(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
+        encoder.forget()
     return encode
 
 
