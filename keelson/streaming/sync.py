@@ -1,17 +1,17 @@
 """Keeping the account master in sync as extracts land.
 
-The stage table is read as a file stream. Every micro-batch appends its rows
-to a pending area; an extract is complete once rows of a newer extract have
-arrived (or, for a run that stops when the landing area is drained, at the
-end of the run). Complete extracts are applied to the master in ascending
-``extract_ts`` with ``load_ts = extract_ts`` (the rules of
-:func:`keelson.operators.merge.merge_snapshot`) and each merged state is
-written as a new version of the master, numbered by its extract time.
-
-Restarting from the checkpoint cannot apply an extract twice or skip one:
-the master's version log says which extract was applied last, rows of
-extracts not newer than that are ignored, and exact repeated rows (such as
-a micro-batch appended again after a failure) count once in a merge.
+The stage table is read as a file stream. Every micro-batch appends its rows to
+a landing area that keeps all rows. Nothing marks the end of an extract, so rows
+count whenever they land: the sync goes back to the master as it was before the
+oldest extract that got new rows, and applies that extract and all later ones
+again, whole and in ascending ``extract_ts`` with ``load_ts = extract_ts`` (the
+rules of :func:`keelson.operators.merge.merge_snapshot`). Each merged state is
+written as a version of the master, numbered by its extract time.
+
+Micro-batches that are in the master are logged after the last version is
+written, so a run that was stopped at any point is made good by the next one.
+Exact repeated rows, such as a micro-batch appended again after a failure, count
+once in a merge.
 """
 
 from __future__ import annotations
@@ -22,55 +22,43 @@ from pyspark.sql import functions as F
 from keelson.plans.replay import replay_in_one_pass
 from keelson.session import new_table_path
 from keelson.sources.tables import scan_table, stream_table
-from keelson.streaming.versions import VersionedTable
+from keelson.streaming.versions import VersionedTable, read_if_written
 
 
 class SnapshotSync:
-    """State of one streaming sync: pending rows and the versioned master."""
+    """State of one streaming sync: landed rows and the versioned master."""
 
     def __init__(self, spark: SparkSession, state_dir: str, initial_master: DataFrame):
         self.spark = spark
-        self.pending = f"{state_dir}/pending"
+        self.landed = f"{state_dir}/landed"
+        self.applied = f"{state_dir}/applied"
         self.master = VersionedTable(spark, f"{state_dir}/master")
         self.initial = initial_master
 
-    def _last_applied_us(self) -> int | None:
-        return self.master.latest_version()
-
-    def _pending_rows(self) -> DataFrame | None:
-        """Pending rows of extracts newer than the last applied one. The
-        pending area is partitioned by extract time, so the filter prunes
-        whole folders and applied extracts are never read again."""
-        try:
-            rows = self.spark.read.parquet(self.pending)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        last = self._last_applied_us()
-        return rows if last is None else rows.filter(F.col("extract_us") > F.lit(last))
-
-    def add_batch(self, batch: DataFrame) -> None:
-        """Keep the rows of extracts newer than the last applied one."""
-        last = self._last_applied_us()
-        rows = batch.withColumn("extract_us", F.unix_micros("extract_ts"))
-        if last is not None:
-            rows = rows.filter(F.col("extract_us") > F.lit(last))
-        rows.write.mode("append").partitionBy("extract_us").parquet(self.pending)
-
-    def apply_complete(self, flush: bool = False) -> None:
-        """Apply every complete pending extract, oldest first, each as one
-        new version of the master numbered by its extract time. Only the list
-        of pending extract times reaches the driver."""
-        rows = self._pending_rows()
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the rows of one micro-batch, in a folder for each extract."""
+        batch.withColumns({"extract_us": F.unix_micros("extract_ts"), "batch_id": F.lit(batch_id).cast("long")}) \
+            .write.mode("append").partitionBy("extract_us").parquet(self.landed)
+
+    def apply_landed(self) -> None:
+        """Bring the master up to date with all rows that have landed. Only the
+        list of extract times reaches the driver."""
+        rows = read_if_written(self.spark, self.landed)
         if rows is None:
             return
-        times = [r[0] for r in rows.select("extract_us").distinct().orderBy("extract_us").collect()]
-        for micros in (times if flush else times[:-1]):
-            current = self.master.current()
-            target = self.initial if current is None else current
-            extract = rows.filter(F.col("extract_us") == F.lit(micros)).drop("extract_us")
-            self.master.commit(replay_in_one_pass(extract, target), micros)
+        log = read_if_written(self.spark, self.applied)
+        done = -1 if log is None else log.agg(F.max("batch_id")).first()[0]
+        first, newest = rows.filter(F.col("batch_id") > F.lit(done)).agg(
+            F.min("extract_us"), F.max("batch_id")).first()
+        if first is None:
+            return
+        before = self.master.latest_path(before=first)
+        target = self.spark.read.parquet(before) if before else self.initial
+        times = rows.filter(F.col("extract_us") >= F.lit(first)).select("extract_us").distinct()
+        for (micros,) in times.orderBy("extract_us").collect():
+            extract = rows.filter(F.col("extract_us") == F.lit(micros)).drop("extract_us", "batch_id")
+            target = self.spark.read.parquet(self.master.commit(replay_in_one_pass(extract, target), micros))
+        self.spark.createDataFrame([(newest,)], "batch_id LONG").coalesce(1).write.mode("append").parquet(self.applied)
 
     def current(self) -> DataFrame:
         current = self.master.current()
@@ -82,22 +70,25 @@ def stream_snapshot_merge(spark: SparkSession, tables_root: str, state_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming sync and return the current master.
 
-    With the default ``availableNow`` trigger the run stops once the landing
-    area is drained, and the newest extract is then applied as complete.
+    With the default ``availableNow`` trigger the master is brought up to date
+    once, when all that has landed is read; otherwise after every micro-batch.
     """
     sync = SnapshotSync(spark, state_dir, scan_table(spark, tables_root, "account_master"))
     stage = stream_table(spark, tables_root, "account_stage", max_files_per_trigger)
 
+    drains = not trigger or "availableNow" in trigger or "once" in trigger
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sync.add_batch(batch)
-        sync.apply_complete()
+        sync.add_batch(batch, batch_id)
+        if not drains:
+            sync.apply_landed()
 
     query = (stage.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(**(trigger or {"availableNow": True})).start())
-    if not trigger or "availableNow" in trigger or "once" in trigger:
+    if drains:
         query.awaitTermination()
-        sync.apply_complete(flush=True)
+        sync.apply_landed()
     return sync.current()
 
 

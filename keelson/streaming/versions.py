@@ -12,12 +12,23 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.session import utc_now
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no such folder yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """A table at ``path`` whose versions are listed in ``path/_versions``."""
 
@@ -26,25 +37,16 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.log = f"{self.path}/_versions"
 
-    def latest_path(self) -> str | None:
-        try:
-            log = self.spark.read.parquet(self.log)
-        except Exception as err:  # no version written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+    def latest_path(self, before: int | None = None) -> str | None:
+        """Folder of the newest version, or of the newest one below ``before``."""
+        log = read_if_written(self.spark, self.log)
+        if log is None:
+            return None
+        if before is not None:
+            log = log.filter(F.col("version") < F.lit(before))
         row = log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
         return row["path"] if row else None
 
-    def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.log).agg(F.max("version")).first()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return row[0]
-
     def current(self) -> DataFrame | None:
         path = self.latest_path()
         return self.spark.read.parquet(path) if path else None

@@ -90,6 +90,20 @@ def test_snapshot_sync_stream_equals_replay(spark, request, folder, scratch_dir)
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_snapshot_stream_counts_rows_that_land_late(spark, sf0001, scratch_dir):
+    """Half of every extract lands in a first run, the other half in a second."""
+    root = os.path.join(scratch_dir, "tables")
+    stage = spark.read.parquet(f"{sf0001}/account_stage.parquet")
+    master = spark.read.parquet(f"{sf0001}/account_master.parquet")
+    master.write.parquet(f"{root}/account_master.parquet")
+    halves = stage.withColumn("c", F.pmod(F.xxhash64("account_no"), F.lit(2)))
+    state = f"{scratch_dir}/state"
+    for half in (0, 1):
+        land(halves, root, "account_stage", "c", [half])
+        got = stream_sync.stream_snapshot_merge(spark, root, state)
+    assert rows_of_spark(got) == rows_of_spark(sync.replay_extracts(spark, stage, master, "late-check"))
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_outcome_stream_equals_batch_and_never_repeats(spark, request, folder, scratch_dir):
     source_dir = request.getfixturevalue(folder)
