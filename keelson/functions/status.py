@@ -29,6 +29,16 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(v, path, typ)
 
 
+def whole_json(body: Column) -> Column:
+    """The body as a VARIANT, or NULL unless all of its text is one JSON value.
+
+    The parser stops after the first value, so the body is read as the only
+    element of an array; text after it then makes the array invalid or longer.
+    """
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object: only an object casts to a
     struct (here one without fields, which reads nothing from it)."""
@@ -37,8 +47,8 @@ def is_object(v: Column) -> Column:
 
 def parse_utc(text: Column) -> Column:
     """ISO-8601 text to a timestamp (UTC when no offset is given); NULL when
-    the text is NULL or cannot be parsed."""
-    return text.try_cast("timestamp")
+    the text is NULL, lacks a date or cannot be parsed."""
+    return F.when(text.rlike("^\\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("timestamp"))
 
 
 def is_terminal(status: Column) -> Column:
@@ -61,7 +71,7 @@ def with_job_status(df: DataFrame, body: str = "body", out: str = "job_status")
     failure_reason, is_terminal`` read from the job object of the status body
     in column ``body``, or NULL when the body yields no job object."""
     v, arr, value, items, obj = (f"__{out}_{n}" for n in ("v", "arr", "value", "items", "obj"))
-    staged = df.withColumn(v, F.try_parse_json(F.col(body)))
+    staged = df.withColumn(v, whole_json(F.col(body)))
     staged = staged.withColumns({arr: _get(F.col(v), "$", "array<variant>"),
                                  value: _get(F.col(v), "$.value", "array<variant>"),
                                  items: _get(F.col(v), "$.items", "array<variant>")})
@@ -90,7 +100,7 @@ def with_error_fields(df: DataFrame, body: str = "body", out: str = "error") ->
     error_description); anything else keeps the raw text as the message.
     """
     v, kind = f"__{out}_v", f"__{out}_kind"
-    staged = df.withColumn(v, F.try_parse_json(F.col(body)))
+    staged = df.withColumn(v, whole_json(F.col(body)))
     j = F.col(v)
     obj = is_object(j)
     staged = staged.withColumn(kind, F.when(

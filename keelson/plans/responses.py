@@ -9,6 +9,8 @@ of ``api_response``.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from keelson.functions.times import stamp_load_time
 from keelson.operators.filters import below, computed_columns, exception_rows, is_blank
 from keelson.session import output_root, utc_now
 from keelson.sources import responses as R
-from keelson.sources.sinks import append_table
+from keelson.sources.sinks import write_table
 from keelson.sources.tables import scan_table
 
 
@@ -211,10 +213,10 @@ def company_list_job(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def dq_exception_run_job(spark: SparkSession, tables_root: str, load_ts=None,
                          exceptions_path: str | None = None) -> DataFrame:
-    """Run every response check in one job, append the exceptions to the
-    exception table (default ``<output root>/keelson/dq_exceptions``) and
-    return the rows of this run."""
+    """Run every response check in one job, add the exceptions to the exception
+    table (default ``<output root>/keelson/dq_exceptions``) as a partition of
+    their own, and return the rows of this run."""
     ts = load_ts or utc_now()
     path = exceptions_path or f"{output_root(spark)}/keelson/dq_exceptions"
-    append_table(dq_exceptions(_responses(spark, tables_root), ts), path)
-    return spark.read.parquet(path).filter(F.col("load_ts") == F.lit(ts).cast("timestamp"))
+    own = write_table(dq_exceptions(_responses(spark, tables_root), ts), f"{path}/run={uuid.uuid4().hex}")
+    return spark.read.parquet(own)

@@ -90,7 +90,9 @@ def latest_started_exec_per_task(task_exec: DataFrame) -> DataFrame:
 
 def orphan_executions(task_exec: DataFrame, task_version: DataFrame) -> DataFrame:
     """Runs of a (task_id, task_type) that no task version has."""
-    known = task_version.select("task_id", "task_type").distinct()
+    # Not made distinct: an anti join needs no such step, and without it adaptive
+    # execution can split the partition of a task with very many runs.
+    known = task_version.select("task_id", "task_type")
     return task_exec.join(known, ["task_id", "task_type"], "left_anti").select(*EXEC_COLUMNS)
 
 

@@ -59,13 +59,19 @@ def _upsert_stream(updates: DataFrame, keys: list[str], state_dir: str, trigger)
     return table
 
 
+def _current(table: VersionedTable, updates: DataFrame) -> DataFrame:
+    """The table's rows; none when nothing has been written yet."""
+    rows = table.current()
+    return table.spark.createDataFrame([], updates.schema) if rows is None else rows
+
+
 def stream_current_status(spark: SparkSession, tables_root: str, state_dir: str,
                           trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the live status table job and return the table's current rows."""
     polls = stream_table(spark, tables_root, "job_poll", max_files_per_trigger)
-    table = _upsert_stream(current_status_updates(polls), ["job_id"], state_dir, trigger)
-    return table.current()
+    updates = current_status_updates(polls)
+    return _current(_upsert_stream(updates, ["job_id"], state_dir, trigger), updates)
 
 
 def stream_task_latest_run(spark: SparkSession, tables_root: str, state_dir: str,
@@ -73,9 +79,8 @@ def stream_task_latest_run(spark: SparkSession, tables_root: str, state_dir: str
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the latest-execution table job and return the table's current rows."""
     execs = stream_table(spark, tables_root, "task_exec", max_files_per_trigger)
-    table = _upsert_stream(latest_exec_updates(execs), ["task_id", "task_type"], state_dir,
-                           trigger)
-    return table.current()
+    updates = latest_exec_updates(execs)
+    return _current(_upsert_stream(updates, ["task_id", "task_type"], state_dir, trigger), updates)
 
 
 def missing_email_rows(responses: DataFrame) -> DataFrame:
