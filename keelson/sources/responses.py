@@ -54,12 +54,20 @@ def property_ci(record: Column, name: str) -> Column:
     return F.get(hits, 0)["value"]
 
 
+def _parsed(body: Column, kind: T.DataType) -> Column:
+    """The body as a value of ``kind``, or NULL unless all of its text is one
+    such JSON value. It is read as the only element of an array, since the
+    parser would ignore text after a value that stands alone."""
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(kind))
+    return F.when(F.size(elements) == 1, F.get(elements, 0))
+
+
 def odata_records(body: Column, fields=CUSTOMER_FIELDS) -> Column:
     """Elements of the ``value`` array of an OData collection, as structs of
     ``fields`` (names matched ignoring case; properties such as
     ``@odata.etag`` that are not asked for are dropped). String values are
     unescaped; missing or JSON-null properties give NULL."""
-    parsed = F.from_json(body, _ODATA_MAPS)
+    parsed = _parsed(body, _ODATA_MAPS)
     return F.transform(parsed["value"], lambda rec: F.struct(
         *[property_ci(rec, f).alias(f) for f in fields]))
 
@@ -68,8 +76,8 @@ def query_result_rows(body: Column) -> Column:
     """Rows of the first table of the first result of a tabular query
     response, with the ``Table[...]`` prefix removed from the names."""
     row = ", ".join(f"`{wire}`: {typ}" for wire, typ in SALES_LINE_FIELDS.values())
-    parsed = F.from_json(body, f"struct<results: array<struct<tables: array<struct<"
-                               f"rows: array<struct<{row}>>>>>>>")
+    parsed = _parsed(body, T.StructType.fromDDL(
+        f"results array<struct<tables: array<struct<rows: array<struct<{row}>>>>>>"))
     rows = F.get(F.get(parsed["results"], 0)["tables"], 0)["rows"]
     return F.transform(rows, lambda r: F.struct(
         *[r[wire].alias(name) for name, (wire, _) in SALES_LINE_FIELDS.items()]))
@@ -77,13 +85,13 @@ def query_result_rows(body: Column) -> Column:
 
 def json_array_records(body: Column, schema: T.StructType) -> Column:
     """Elements of a top-level JSON array (pretty-printed or not)."""
-    return F.from_json(body, T.ArrayType(schema))
+    return _parsed(body, T.ArrayType(schema))
 
 
 def value_array_records(body: Column, schema: T.StructType) -> Column:
     """Elements of the ``value`` array of a JSON object."""
     wrapped = T.StructType([T.StructField("value", T.ArrayType(schema))])
-    return F.from_json(body, wrapped)["value"]
+    return _parsed(body, wrapped)["value"]
 
 
 def ok_responses(api_response: DataFrame, endpoint: str) -> DataFrame:

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.functions.status import with_job_status
 from keelson.operators import filters
 from keelson.plans import reference_sql, responses
+from keelson.sources import responses as R
 from tests.oracle import assert_same, rows_of_sql
 
 SCHEMA = "response_id BIGINT, endpoint STRING, company STRING, fetched_at TIMESTAMP, " \
@@ -121,3 +123,16 @@ def test_user_checks_run(spark, sf001):
     cols = responses.computed_columns_job(spark, sf001)
     assert {"email_domain", "has_usable_email"} <= set(cols.columns)
     assert cols.filter(F.col("email_domain").isNotNull()).count() > 0
+
+
+def test_only_whole_json_bodies_of_the_right_shape_give_rows(spark):
+    record = '{"number": "1", "displayName": "A"}'
+    bodies = [f'{{"value": [{record}]}}', f'{{"value": [{record}]}} trailing', f'{{"value": [{record}]}} {{}}', "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(F.size(F.coalesce(R.odata_records(F.col("body")), F.array()))).collect()] == [1, 0, 0, 0, 0]
+    items = spark.createDataFrame([('[{"No_": "7"}]',), ('{"error": "no"}',)], "body string")
+    found = items.select(F.inline(R.json_array_records(F.col("body"), R.ITEM_SCHEMA))).collect()
+    assert [r["No_"] for r in found] == ["7"]
+    polls = spark.createDataFrame([('{"status": "Failed", "endTimeUtc": "12:30"}',), ('{"status": "Failed"} x',)], "body string")
+    first, second = (r.job_status for r in with_job_status(polls).collect())
+    assert (first.status, first.end_time, second) == ("Failed", None, None)
