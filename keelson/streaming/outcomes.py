@@ -6,9 +6,12 @@ a poll later than deadline + grace never counts and is not kept. The job is
 decided once the event-time watermark (greatest polled_at seen minus the
 allowed lateness) has passed its deciding time: the polled_at of its first
 counted terminal poll, or deadline + grace when it times out. Polls older
-than the watermark are dropped by Spark; the decision is emitted once, and a
-small "done" marker stays until the watermark is ``lateness`` past the
-job's deadline + grace, so later polls of a decided job cannot emit it again.
+than the watermark are dropped by Spark. The decision is emitted once; a small
+"done" marker stays for good, so no later poll can emit the job again.
+
+Spark drops events at the watermark itself and wakes a job only when the
+watermark is past its time. Spark's watermark is therefore set one millisecond
+further back than the allowed lateness, so that both bounds are inclusive.
 
 The decision rule is the one of :func:`keelson.plans.runs.run_outcomes`, so
 the stream converges to the batch result for every job whose deciding time
@@ -56,10 +59,10 @@ def _poll_events(polls: DataFrame) -> DataFrame:
         F.coalesce(s["is_terminal"], F.lit(False)).alias("is_terminal"))
 
 
-def _decider(timeout_us: int, grace_us: int, retention_us: int):
+def _decider(timeout_us: int, grace_us: int):
     def decide(key, batches, state):
         job_id = key[0]
-        wm_us = state.getCurrentWatermarkMs() * 1000
+        wm_us = (state.getCurrentWatermarkMs() + 1) * 1000
         if state.exists:
             trig, done, text = state.get
             polls = json.loads(text)
@@ -82,19 +85,9 @@ def _decider(timeout_us: int, grace_us: int, retention_us: int):
                         for r in pdf.itertuples(index=False))
         deadline = trig + timeout_us
         closes = deadline + grace_us
-        expire = closes + retention_us
-
-        def keep(done_flag: bool, rows: list, wake_us: int):
-            state.update((trig, done_flag, json.dumps(rows)))
-            wake_ms = -(-wake_us // 1000)
-            if wake_ms * 1000 > wm_us:
-                state.setTimeoutTimestamp(wake_ms)
 
         if done:
-            if wm_us > expire:
-                state.remove()
-            else:
-                keep(True, [], expire)
+            state.update((trig, True, "[]"))
             yield _EMPTY
             return
 
@@ -114,10 +107,12 @@ def _decider(timeout_us: int, grace_us: int, retention_us: int):
             pick = good[-1] if good else None
             status = TIMED_OUT
         else:
-            keep(False, ordered, first_end[0] if first_end is not None else closes)
+            state.update((trig, False, json.dumps(ordered)))
+            wake_us = first_end[0] if first_end is not None else closes
+            state.setTimeoutTimestamp(max(-(-wake_us // 1000) - 2, state.getCurrentWatermarkMs()))
             yield _EMPTY
             return
-        keep(True, [], expire)
+        state.update((trig, True, "[]"))
         yield pd.DataFrame({"job_id": [job_id], "status": [status],
                             "start_us": pd.array([pick[4] if pick else None], dtype="Int64"),
                             "end_us": pd.array([pick[5] if pick else None], dtype="Int64"),
@@ -133,9 +128,9 @@ def outcome_stream(polls: DataFrame, timeout="60 minutes", grace="1 minute",
     def us(d):
         return int(d.total_seconds() * 1_000_000)
 
-    events = _poll_events(polls).withWatermark("polled_at", f"{int(late.total_seconds())} seconds")
+    events = _poll_events(polls).withWatermark("polled_at", f"{us(late) // 1000 + 1} milliseconds")
     decided = events.groupBy("job_id").applyInPandasWithState(
-        _decider(us(t), us(g), us(late)), _OUT_SCHEMA, _STATE_SCHEMA, "append",
+        _decider(us(t), us(g)), _OUT_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
     return decided.select("job_id", "status",
                           F.timestamp_micros("start_us").alias("start_time"),

@@ -8,6 +8,7 @@ result must equal the batch job over the whole table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans import responses, runs, sync, tasks
 from keelson.operators.latest import latest_by
+from keelson.sources.tables import TABLE_SCHEMAS
 from keelson.streaming import outcomes, status
 from keelson.streaming import sync as stream_sync
 from tests.oracle import rows_of_spark
@@ -132,16 +134,12 @@ def test_outcome_stream_equals_batch_and_never_repeats(spark, request, folder, s
         F.min(F.when(F.col("is_terminal"), F.col("polled_at"))).alias("t"))
     decided_at = jobs.join(firsts, "job_id", "left").select(
         "job_id", F.coalesce("t", "closes").alias("at"))
-    # Jobs ended by the first poll after the deadline are decided at that poll.
-    want = batch.join(decided_at, "job_id").filter(
-        (F.col("at") <= F.lit(W)) | (F.col("status") != "TimedOut")).drop("at")
-    want_ids = {r.job_id for r in want.collect()}
+    want_ids = {r.job_id for r in batch.join(decided_at, "job_id").filter(F.col("at") <= F.lit(W)).collect()}
     got_rows = {r.job_id: tuple(r) for r in got.collect()}
     batch_rows = {r.job_id: tuple(r) for r in batch.collect()}
     assert set(got_rows) <= set(batch_rows)
     assert all(got_rows[j] == batch_rows[j] for j in got_rows)
-    timed_out_ids = {j for j in want_ids if batch_rows[j][1] == "TimedOut"}
-    assert timed_out_ids <= set(got_rows)
+    assert want_ids <= set(got_rows)
     assert rows_of_spark(got_alerts) == rows_of_spark(
         runs.failed_runs(got))
 
@@ -211,3 +209,28 @@ def test_current_status_keeps_the_newest_poll_whatever_the_arrival(spark, scratc
     # Ties on polled_at go to the greater poll id; failed requests never count.
     assert {r.job_id: r.status for r in got.collect()} == \
         {"a": "Queued", "b": "Failed", "c": "NotStarted"}
+
+
+def test_outcomes_at_the_watermark_and_of_jobs_polled_for_days(spark, scratch_dir):
+    """Made-up polls: one job ends and is polled on for five days, one ends exactly
+    at the watermark, and one times out exactly there."""
+    start = dt.datetime(2025, 3, 1)
+    day = dt.timedelta(days=1)
+
+    def poll(n, job, triggered, polled, status, part):
+        return (n, job, triggered, polled, polled, 200, json.dumps({"status": status}), part)
+
+    mark = start + 5 * day  # the newest poll is a day later
+    data = [poll(1, "long", start, start + dt.timedelta(minutes=5), "Completed", 0)]
+    data += [poll(1 + d, "long", start, start + d * day, "Completed", d) for d in range(1, 6)]
+    data += [poll(10, "ends", mark - dt.timedelta(minutes=9), mark, "Failed", 5),
+             poll(11, "silent", mark - dt.timedelta(minutes=61), mark - dt.timedelta(minutes=50), "InProgress", 5),
+             poll(12, "open", mark + day, mark + day, "InProgress", 6)]
+    polls = spark.createDataFrame(data, TABLE_SCHEMAS["job_poll"] + ", c INT")
+    for part in range(7):
+        land(polls, f"{scratch_dir}/tables", "job_poll", "c", [part])
+        if part in (2, 6):
+            got = outcomes.stream_run_outcomes(spark, f"{scratch_dir}/tables", f"{scratch_dir}/state",
+                                               max_files_per_trigger=1)
+    assert sorted((r.job_id, r.status) for r in got.collect()) == [
+        ("ends", "Failed"), ("long", "Completed"), ("silent", "TimedOut")]
