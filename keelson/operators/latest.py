@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.names import col
+from keelson.sources.sinks import write_new_table
 
 
 def max_per_key(df: DataFrame, keys, value: str, alias: str | None = None) -> DataFrame:
@@ -21,11 +22,13 @@ def max_per_key(df: DataFrame, keys, value: str, alias: str | None = None) -> Da
 def rows_at_max(df: DataFrame, keys, value: str) -> DataFrame:
     """Every row whose ``value`` equals the greatest among rows of its key.
 
-    Ties and exact copies all stay. The semi join is keyed on the keys *and*
-    the value, so the rows of a hot key spread over many partitions.
+    Ties and exact copies all stay. The greatest values, one row per key, are
+    written first: Spark then knows their size, and broadcasts them when they are
+    small, so that the rows themselves are not shuffled. Otherwise the semi join
+    is keyed on the keys *and* the value, which spreads the rows of a hot key.
     """
     keys = list(keys)
-    best = max_per_key(df, keys, value)
+    best = write_new_table(df.sparkSession, max_per_key(df, keys, value), "greatest-per-key")
     return df.join(best, keys + [value], "left_semi")
 
 

@@ -4,10 +4,9 @@
 ``factory_run`` lists pipeline runs as a data factory reports them.
 
 The outcome of a job is decided from its polls with aggregations only (see
-:func:`run_outcomes`): no window is partitioned by job, so a job with a huge
-number of polls is combined on the map side like any other, and the joins
-between per-job summaries and polls are keyed on the job id with adaptive
-skew-join splitting available for a hot job.
+:func:`run_outcomes`): no window is partitioned by job. Polls that can no longer
+count are dropped before anything else, so a job that is polled for days brings
+no more rows than one that ended.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from keelson.functions.status import with_error_fields, with_job_status
 from keelson.operators.filters import filter_lookback, text_equals_ci
 from keelson.operators.guards import fail_when
 from keelson.operators.latest import latest_by, top_k
+from keelson.operators.series import with_max_before
 from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import scan_table
 
@@ -98,16 +98,21 @@ def run_outcomes(job_poll: DataFrame, as_of: _dt.datetime, timeout="60 minutes",
     successful poll) and has no row before that. Failed requests never end a
     job.
 
-    Plan: the per-job deadlines are joined to the polls once, and a single
-    conditional aggregation per job finds the first terminal and the last
+    Plan: polls beyond their own trigger time + timeout + grace are dropped
+    before parsing, since the job closes no later than that. The deadlines, one
+    row per job, are written first; Spark broadcasts them when they are small.
+    One conditional aggregation per job then finds the first terminal and the last
     successful poll before the deadline and the first poll at or after it.
     Repeated poll rows do not change a minimum or maximum, so they need no
-    de-duplication pass.
+    de-duplication pass. Jobs without any counting poll come back from the list
+    of deadlines.
     """
-    jobs = job_deadlines(job_poll, timeout, grace)
+    jobs = write_new_table(job_poll.sparkSession, job_deadlines(job_poll, timeout, grace)
+                           .filter(F.col("job_id").isNotNull()), "job_deadlines")
     ok = _is_2xx()
-    polls = job_poll.select("job_id", "poll_id", "polled_at",
-                            F.when(ok, F.col("body")).alias("body"))
+    counts = F.col("polled_at") <= F.col("triggered_at") + F.lit(_minutes(timeout) + _minutes(grace))
+    polls = job_poll.filter(F.coalesce(counts, F.lit(True))).select(
+        "job_id", "poll_id", "polled_at", F.when(ok, F.col("body")).alias("body"))
     parsed = with_job_status(polls, "body", "s").drop("body").join(jobs, "job_id")
     detail = F.struct("polled_at", "poll_id", F.col("s.status").alias("status"),
                       F.col("s.start_time").alias("start_time"),
@@ -118,10 +123,10 @@ def run_outcomes(job_poll: DataFrame, as_of: _dt.datetime, timeout="60 minutes",
     before = F.col("polled_at") < F.col("deadline")
     good = F.col("s").isNotNull()
     per_job = parsed.groupBy("job_id").agg(
-        F.first("deadline").alias("deadline"), F.first("closes").alias("closes"),
         F.min(F.when(before & good & F.col("s.is_terminal"), detail)).alias("first_end"),
         F.max(F.when(before & good, detail)).alias("last_before"),
         F.min(F.when(~before, detail)).alias("cut"))
+    per_job = jobs.join(per_job, "job_id", "left")
     cut_counts = F.col("cut.ok") & (F.col("cut.polled_at") <= F.col("closes"))
     cut_ends = F.coalesce(cut_counts & F.col("cut.terminal"), F.lit(False))
     decided = F.when(F.col("first_end").isNotNull(), F.col("first_end")) \
@@ -205,6 +210,42 @@ def latest_run_per_flow(factory_run: DataFrame) -> DataFrame:
     return best.select(*[F.col("b.row").getField(c).alias(c) for c in RUN_COLUMNS])
 
 
+def pipeline_duration_report(factory_run: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Runs, failure share and run-time percentiles of each pipeline.
+
+    Copies of a run count once. Percentiles come from a mergeable sketch (relative
+    rank error 1/accuracy) of the runs that ended.
+    """
+    runs = factory_run.select("run_id", "pipeline_name", "status", "duration_ms").dropDuplicates(["run_id"])
+    status = F.lower("status")
+    ended, failed = status.isin("succeeded", "failed", "cancelled"), status == "failed"
+    duration = F.when(ended, F.col("duration_ms"))
+    counted = runs.groupBy("pipeline_name").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(ended).alias("ended_runs"),
+        F.count_if(failed).alias("failed_runs"),
+        F.percentile_approx(duration, [0.5, 0.95], accuracy).alias("p"))
+    share = F.when(F.col("ended_runs") > 0, F.col("failed_runs") / F.col("ended_runs"))
+    return counted.select("pipeline_name", "runs", "ended_runs", "failed_runs",
+                          share.alias("failed_share"), F.get("p", F.lit(0)).alias("p50_ms"),
+                          F.get("p", F.lit(1)).alias("p95_ms"))
+
+
+def factory_idle_windows(factory_run: DataFrame) -> DataFrame:
+    """Periods between a factory's first start and last end in which nothing runs.
+
+    A run without an end lasts until its last update. Runs without a start, or
+    that end before they start, are ignored. A window opens at the latest end of
+    all runs started before, when the next run starts later than that.
+    """
+    until = F.coalesce("run_end", "last_updated")
+    busy = (factory_run.filter(until >= F.col("run_start"))
+            .groupBy("factory_name", "run_start").agg(F.max(until).alias("until"))
+            .withColumn("hour", F.floor(F.unix_seconds("run_start") / 3600)))
+    placed = with_max_before(busy, ["factory_name"], "hour", "run_start", F.col("until"), "idle_from")
+    return placed.filter(F.col("idle_from") < F.col("run_start")).select(
+        "factory_name", "idle_from", F.col("run_start").alias("idle_to"))
+
+
 def upsert_runs(run_table: DataFrame | None, listing: DataFrame) -> DataFrame:
     """Merge a run listing into a run table keyed by run_id, keeping each
     run's most recent state: greatest last_updated, then the greater run_end
@@ -298,14 +339,24 @@ def recent_runs_by_name_job(spark: SparkSession, tables_root: str, pipeline: str
                                pipeline or busiest_pipeline(runs), days, k, exclude_status)
 
 
+def pipeline_duration_report_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    return pipeline_duration_report(_runs(spark, tables_root))
+
+
+def factory_idle_windows_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    return factory_idle_windows(_runs(spark, tables_root))
+
+
 def latest_run_per_flow_job(spark: SparkSession, tables_root: str) -> DataFrame:
     return latest_run_per_flow(_runs(spark, tables_root))
 
 
 def run_listing_upsert_job(spark: SparkSession, tables_root: str,
-                           run_table: DataFrame | None = None,
+                           run_table: DataFrame | str | None = None,
                            output_path: str | None = None) -> DataFrame:
-    """Upsert the run listing into the run table (empty unless given) and
-    write the new run table."""
+    """Upsert the run listing into the current run table, given as a DataFrame
+    or by its path (empty unless given), and write the new run table."""
+    if isinstance(run_table, str):
+        run_table = spark.read.parquet(run_table)
     return write_new_table(spark, upsert_runs(run_table, _runs(spark, tables_root)),
                            "run_listing_upsert", output_path)

@@ -11,10 +11,11 @@ and makes a single merge equal the first step of a replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.merge import merge_action_counts, merge_preview, merge_snapshot
+from keelson.functions.names import col
+from keelson.operators.merge import STATUS_OK, merge_action_counts, merge_preview, merge_snapshot
 from keelson.session import new_table_path, utc_now
 from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import scan_table
@@ -93,26 +94,25 @@ def merge_key_conflicts(stage: DataFrame) -> DataFrame:
 def snapshot_changes(stage: DataFrame) -> DataFrame:
     """Change feed between consecutive extracts: insert, delete, update, conflict.
 
-    Each distinct extract time is paired with the one after it (a tiny table,
-    one row per extract). Every stage row is routed to the comparison where it
-    is the newer side and to the one where it is the older side, and one
-    aggregation per (key, comparison) finds, for each side, the smallest and
-    greatest payload: they differ exactly when the side holds more than one
-    distinct row. Exact repeats therefore cost nothing extra and the whole
-    feed is a single shuffle of the stage.
+    The extract times, one value per load, become a literal map from each to the
+    next. Every stage row is routed to the comparison where it is the newer side
+    and to the one where it is the older side, and one aggregation per (key,
+    comparison) finds, for each side, the smallest and greatest payload: they
+    differ exactly when the side holds more than one distinct row. Exact repeats
+    therefore cost nothing extra and the whole feed is a single shuffle of the stage.
     """
     payload = F.struct(*[F.col(c) for c in PAYLOAD])
-    extracts = stage.select("extract_ts").distinct()
-    order = Window.orderBy("extract_ts")
-    extracts = extracts.select("extract_ts",
-                               F.lag("extract_ts").over(order).alias("prev_ts"),
-                               F.lead("extract_ts").over(order).alias("next_ts"))
-    rows = stage.filter(F.col("account_no").isNotNull()) \
-                .join(extracts, "extract_ts") \
-                .select("account_no", "prev_ts", "extract_ts", "next_ts", payload.alias("p"))
+    micros = F.unix_micros("extract_ts")
+    times = [r[0] for r in stage.select(micros.alias("us")).distinct().orderBy("us").collect()]
+    following = F.lit(None).cast("long")
+    if len(times) > 1:
+        following = F.create_map(*[F.lit(t) for pair in zip(times, times[1:]) for t in pair])[micros]
+    rows = stage.filter(F.col("account_no").isNotNull()).select(
+        "account_no", "extract_ts", (micros > F.lit(times[0] if times else 0)).alias("has_prev"),
+        F.timestamp_micros(following).alias("next_ts"), payload.alias("p"))
     slots = F.array(
         F.struct(F.col("extract_ts").alias("cmp_ts"), F.lit(True).alias("is_new"),
-                 F.col("prev_ts").isNotNull().alias("keep")),
+                 F.col("has_prev").alias("keep")),
         F.struct(F.col("next_ts").alias("cmp_ts"), F.lit(False).alias("is_new"),
                  F.col("next_ts").isNotNull().alias("keep")))
     routed = rows.select("account_no", "p", F.inline(slots)).filter("keep")
@@ -133,6 +133,34 @@ def snapshot_changes(stage: DataFrame) -> DataFrame:
                         change.alias("change")).filter(F.col("change").isNotNull())
 
 
+def account_differences(stage: DataFrame, master: DataFrame) -> DataFrame:
+    """Where the latest extract and the active rows of the master disagree.
+
+    One row per differing value of accounts that both have, and one per row that
+    only one side has. A NULL account number pairs with nothing; such rows are
+    spread by a hash of their values, so that they do not meet in one task.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        spread = F.when(F.col("account_no").isNull(), F.xxhash64(*PAYLOAD)).otherwise(F.lit(0))
+        return rows.select("account_no", spread.alias("spread"), F.struct(
+            *[F.col(c).cast("string").alias(c) for c in PAYLOAD]).alias(name))
+
+    extract, _ = _latest(stage, None)
+    pairs = side(extract, "e").repartition("account_no", "spread").distinct().join(
+        side(master.filter(F.col("status") == STATUS_OK), "m"), ["account_no", "spread"], "full_outer")
+
+    def difference(kind: str, column: str | None = None) -> Column:
+        old, new = (F.col(s)[column] if column else F.lit(None).cast("string") for s in ("m", "e"))
+        return F.struct(F.lit(kind).alias("difference"), F.lit(column).cast("string").alias("column_name"),
+                        new.alias("extract_value"), old.alias("master_value"))
+
+    values = F.filter(F.array(*[difference("value", c) for c in PAYLOAD]),
+                      lambda d: ~d["extract_value"].eqNullSafe(d["master_value"]))
+    found = (F.when(F.col("m").isNull(), F.array(difference("extract_only")))
+             .when(F.col("e").isNull(), F.array(difference("master_only"))).otherwise(values))
+    return pairs.select("account_no", F.inline(found))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _tables(spark: SparkSession, root: str):
@@ -197,6 +225,37 @@ def snapshot_changes_job(spark: SparkSession, tables_root: str) -> DataFrame:
     return snapshot_changes(scan_table(spark, tables_root, "account_stage"))
 
 
+def account_reconciliation_job(spark: SparkSession, tables_root: str,
+                               output_path: str | None = None) -> DataFrame:
+    """Write the differences between the latest extract and the master."""
+    return write_new_table(spark, account_differences(*_tables(spark, tables_root)),
+                           "account_reconciliation", output_path)
+
+
+def table_sync_job(spark: SparkSession, tables_root: str, source: str = "item_stage",
+                   target: str = "item_master", keys=("company", "item_no"),
+                   status_col: str | None = "status", added_col: str | None = "added",
+                   deleted_col: str | None = "deleted", modified_col: str | None = "__modified_date",
+                   load_ts=None, dry_run: bool = False, output_path: str | None = None) -> DataFrame:
+    """Sync any table from a full snapshot of its source, on one or several keys.
+
+    Columns pair by name; source columns that the target lacks, or that the sync
+    itself keeps there, are ignored. The new state is written as a new table. A dry
+    run returns the action for each row instead and writes nothing. ``load_ts`` is
+    the current time unless given.
+    """
+    new, old = scan_table(spark, tables_root, source), scan_table(spark, tables_root, target)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    audit = {"status_col": status_col, "added_col": added_col, "deleted_col": deleted_col,
+             "modified_col": modified_col}
+    new = new.select(*[col(c) for c in new.columns if c in keys or (
+        c in old.columns and c not in audit.values() and not c.startswith("_"))])
+    if dry_run:
+        return merge_preview(new, old, keys, **audit)
+    merged = merge_snapshot(new, old, keys, load_ts=load_ts or utc_now(), **audit)
+    return write_new_table(spark, merged, "table_sync", output_path)
+
+
 def replay_extracts(spark: SparkSession, stage: DataFrame, master: DataFrame,
                     job: str = "snapshot_replay") -> DataFrame:
     """Apply every extract of ``stage`` in time order, each with load_ts equal

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from keelson.operators.latest import join_latest_run, latest_by, rows_at_max
 from keelson.operators.lookups import (code_labels, collapse_by_max, join_filtered,
                                       join_lookup, join_roles, join_versioned, slot_pairs)
+from keelson.operators.series import with_max_before
 from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import Catalog
 
@@ -124,6 +125,35 @@ def exec_duration_quantiles(task_exec: DataFrame, accuracy: int = 10000) -> Data
                  F.percentile_approx(d, 0.95, accuracy).alias("p95")))
 
 
+#: Run ids are unique, so a stretch of so many ids holds at most so many runs.
+IDS_PER_STRETCH = 1_000_000
+
+
+def failure_incidents(check_history: DataFrame) -> DataFrame:
+    """Every unbroken series of failed runs of a task, in order of ``exec_id``.
+
+    ``recovered_at`` is the start of the successful run that ends the series,
+    NULL if there is none yet. Runs still going are left out, and copies of a run
+    count once. Failed runs belong together when the same successful run is the
+    last one before them; the next successful run has that one before it too.
+    """
+    task = ["task_id", "task_type"]
+    stretch = F.floor(F.col("exec_id") / IDS_PER_STRETCH)
+    ended = (check_history.filter(F.col("success_ind").isNotNull())
+             .select(*task, "exec_id", "start_date", "success_ind", stretch.alias("stretch"))
+             .repartition(*task, "stretch").dropDuplicates([*task, "stretch", "exec_id"]))
+    success, failed = F.col("success_ind"), ~F.col("success_ind")
+    placed = with_max_before(ended, task, "stretch", "exec_id", F.when(success, F.col("exec_id")),
+                             "last_success")
+    series = placed.groupBy(*task, "last_success").agg(
+        F.min(F.when(failed, F.struct("exec_id", "start_date"))).alias("first"),
+        F.count_if(failed).alias("failed_runs"),
+        F.max(F.when(success, F.col("start_date"))).alias("recovered_at"))
+    return series.filter(F.col("failed_runs") > 0).select(
+        *task, F.col("first.exec_id").alias("first_exec_id"), "failed_runs",
+        F.col("first.start_date").alias("started_at"), "recovered_at")
+
+
 RUN_DETAIL = ["start_date", "success_ind", "row_count", "duration_seconds"]
 
 
@@ -142,7 +172,8 @@ def task_report(task_version: DataFrame, task_definition: DataFrame,
                       "system_id", "code", ["system_name"])
     rep = join_lookup(rep, code_labels(code_list, "user", "code", "owner_email"),
                       "owner_user_id", "code", ["owner_email"])
-    rep = join_latest_run(rep, task_exec, ["task_id", "task_type"], "exec_id", RUN_DETAIL)
+    runs = task_exec.filter(F.col("task_type").isin(*CHECK_TYPES))
+    rep = join_latest_run(rep, runs, ["task_id", "task_type"], "exec_id", RUN_DETAIL)
     return rep.select("task_id", "task_type", "title", "system_name", "ds1_query", "ds2_query",
                       "ds1_connection_name", "ds1_host_type", "ds2_connection_name",
                       "ds2_host_type", "saved_date", "owner_email", "exception_email_cc",
@@ -167,7 +198,8 @@ def package_report(task_version: DataFrame, task_definition: DataFrame, code_lis
                       "package_type_id", "code", ["package_type"])
     rep = join_lookup(rep, code_labels(code_list, "system", "code", "system_name"),
                       "system_id", "code", ["system_name"])
-    rep = join_latest_run(rep, task_exec, ["task_id", "task_type"], "exec_id", RUN_DETAIL)
+    runs = task_exec.filter(F.col("task_type") == PACKAGE_TYPE)
+    rep = join_latest_run(rep, runs, ["task_id", "task_type"], "exec_id", RUN_DETAIL)
     return rep.select("task_id", "task_type", "title", "system_name", "start_date",
                       "success_ind", "duration_seconds", "saved_date", "package_type_id",
                       "package_type")
@@ -255,6 +287,10 @@ def exec_duration_quantiles_job(spark: SparkSession, tables_root: str) -> DataFr
     return exec_duration_quantiles(Catalog(spark, tables_root)["task_exec"])
 
 
+def failure_incidents_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    return failure_incidents(Catalog(spark, tables_root)["check_history"])
+
+
 def _task_report(spark: SparkSession, tables_root: str) -> DataFrame:
     c = Catalog(spark, tables_root)
     return task_report(c["task_version"], c["task_definition"], c["data_connection"],

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.plans.runs import poll_status
+from keelson.plans.runs import poll_errors, poll_status
 from keelson.plans.tasks import EXEC_COLUMNS
 from keelson.operators.filters import is_blank
 from keelson.session import new_table_path
 from keelson.sources import responses as R
 from keelson.sources.tables import stream_table
-from keelson.streaming.versions import VersionedTable, upsert_batch
+from keelson.streaming.versions import VersionedTable, read_if_written, upsert_batch
 
 
 def _run(writer, trigger: dict | None):
@@ -106,6 +106,37 @@ def stream_missing_email(spark: SparkSession, tables_root: str, state_dir: str,
     return spark.read.parquet(out)
 
 
+def error_counts(errors: DataFrame) -> DataFrame:
+    """Failed status requests per UTC hour and error code."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("polled_at") / 3600) * 3600)
+    return errors.groupBy(hour.alias("hour"), "error_code").agg(F.count(F.lit(1)).alias("errors"))
+
+
+def stream_poll_errors(spark: SparkSession, tables_root: str, state_dir: str,
+                       trigger: dict | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append newly logged failed requests to the error table, and write and
+    return the counts per hour and error code.
+
+    Ids are remembered for 24 hours of event time, so that copies count once; a
+    poll logged later than that may be ignored. The extra millisecond keeps one
+    that is exactly 24 hours late.
+    """
+    polls = stream_table(spark, tables_root, "job_poll", max_files_per_trigger)
+    errors = poll_errors(polls).withWatermark("polled_at", "86400001 milliseconds") \
+        .dropDuplicates(["poll_id", "polled_at"])
+    out = f"{state_dir}/errors"
+    writer = (errors.writeStream.outputMode("append").format("parquet").option("path", out)
+              .option("checkpointLocation", f"{state_dir}/checkpoint"))
+    _run(writer, trigger)
+    written = read_if_written(spark, out)
+    if written is None:
+        written = spark.createDataFrame([], errors.schema)
+    counts = VersionedTable(spark, f"{state_dir}/counts")
+    counts.commit(error_counts(written), 0)  # the newest entry of a version wins
+    return counts.current()
+
+
 # ---------------------------------------------------------------- jobs
 
 def stream_current_status_job(spark: SparkSession, tables_root: str,
@@ -125,3 +156,9 @@ def stream_missing_email_job(spark: SparkSession, tables_root: str,
     return stream_missing_email(spark, tables_root,
                                 state_dir or new_table_path(spark, "stream_missing_email"))
 
+
+
+def stream_poll_errors_job(spark: SparkSession, tables_root: str,
+                           state_dir: str | None = None) -> DataFrame:
+    return stream_poll_errors(spark, tables_root,
+                              state_dir or new_table_path(spark, "stream_poll_errors"))

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["task_version", "task_definition", "task_exec", "data_connection", "code_list",
           "account_stage", "account_master", "api_response", "job_poll", "factory_run",
-          "cloud_subscription", "cloud_resource"]
+          "cloud_subscription", "cloud_resource", "check_history"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from keelson.operators import latest
 from keelson.plans import inventory, responses, runs, sync, tasks
 from keelson.sources.tables import Catalog
 
@@ -61,7 +62,7 @@ def test_hot_keys_are_aggregated_not_windowed(spark, sf001):
     partitioned by task or job would put a hot key's rows into one task."""
     c = Catalog(spark, sf001)
     frames = {
-        "latest_exec": tasks.latest_exec_per_task(c["task_exec"]),
+        "latest_exec": latest.max_per_key(c["task_exec"], ["task_id", "task_type"], "exec_id"),
         "latest_started": tasks.latest_started_exec_per_task(c["task_exec"]),
         "run_outcomes": runs.run_outcomes(c["job_poll"], AS_OF),
         "latest_run_per_flow": runs.latest_run_per_flow(c["factory_run"]),
