@@ -116,7 +116,7 @@ def tokenize_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str
     The tokenizer file defaults to ``word_bpe_49k.json`` in TOKENIZER_DIR.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    decoded = tokenizer.decode_ids(spark, tokenizer.encode_texts(spark, docs, path), path)
+    decoded = tokenizer.encode_and_decode(spark, docs, path)
     written = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(written.cast("binary"), 256).alias("ids_sha256"),

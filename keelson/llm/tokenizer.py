@@ -263,3 +263,16 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_file: str) ->
     name = _ship(spark, tokenizer_file)
     return encoded.select("doc_id", "ids").mapInArrow(
         _decoding(name), "doc_id long, ids array<int>, text string")
+
+
+def encode_and_decode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``(doc_id, ids, text)``: the token ids of each whole text and the text they stand for.
+
+    The same as ``decode_ids`` after ``encode_texts``, but a task needs one Python
+    process instead of two, and the ids do not pass through Spark in between.
+    """
+    name = _ship(spark, tokenizer_file)
+    encode, decode = _encoding(name), _decoding(name)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
+        .mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, text string")
