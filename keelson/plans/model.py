@@ -8,15 +8,16 @@ combined on the map side like any other task):
 * failures among the runs of the last 7 and 30 days before ``t``,
 * whether the latest run failed, and days since the latest run (log scale),
 * mean duration (log scale) and the share of runs without a row count,
-* number of published versions and whether a saved definition exists.
+* number of published versions and whether a definition was saved before ``t``.
 
 Every feature is a rate, a windowed count or a recency, so its distribution
 does not drift as history grows between training and scoring.
 
 Training uses a cutoff ``t``: features from runs before it, label = "the first
-finished run at or after ``t`` failed". A logistic regression (Spark ML,
-trained with distributed aggregation) is fitted on a random part of the
-tasks and evaluated on the held-out rest. Scoring recomputes the features
+finished run at or after ``t`` failed". The labelled features are written
+once, so that the fits do not read the history again. A logistic regression
+(Spark ML, trained with distributed aggregation) is fitted on a part of the
+tasks, chosen by a hash of the task, and evaluated on the held-out rest. Scoring recomputes the features
 over the whole history and gives each task the probability that its next
 run fails.
 """
@@ -33,12 +34,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.session import new_table_path
+from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import Catalog
 
 KEYS = ["task_id", "task_type"]
 FEATURES = ["log_runs_30d", "fail_rate", "fails_7d", "fails_30d", "last_failed",
             "days_since_last", "log_mean_duration", "no_row_count_rate", "versions",
             "has_definition"]
+METRICS = ("cutoff timestamp, auc double, accuracy double, majority_accuracy double, "
+           "test_tasks bigint")
 
 
 def task_features(task_exec: DataFrame, task_version: DataFrame,
@@ -60,7 +65,7 @@ def task_features(task_exec: DataFrame, task_version: DataFrame,
         F.avg(F.col("row_count").isNull().cast("double")).alias("no_row_count_rate"))
     versions = task_version.groupBy(*KEYS).agg(
         F.countDistinct("version_id").alias("versions"))
-    defined = task_definition.select(*KEYS).distinct().withColumn("has_definition", F.lit(1.0))
+    defined = task_definition.filter(F.col("saved_date") < t).select(*KEYS).distinct().withColumn("has_definition", F.lit(1.0))
     feats = (hist.join(versions, KEYS, "left").join(defined, KEYS, "left")
              .select(*KEYS,
                      "runs",
@@ -106,8 +111,10 @@ def _pipeline() -> Pipeline:
 
 def train_failure_model(task_exec: DataFrame, task_version: DataFrame,
                         task_definition: DataFrame, seed: int = 7,
-                        holdout: float = 0.25) -> tuple[PipelineModel, dict]:
-    """Fit the model on a time cutoff and report held-out quality.
+                        holdout: float = 0.25,
+                        features_path: str | None = None) -> tuple[PipelineModel, dict]:
+    """Fit the model on a time cutoff and report held-out quality. The
+    labelled features are written to ``features_path``.
 
     Returns the fitted pipeline (trained on all labelled tasks after
     evaluation) and a dict with the held-out AUC, accuracy and the accuracy of
@@ -116,7 +123,9 @@ def train_failure_model(task_exec: DataFrame, task_version: DataFrame,
     cutoff = training_cutoff(task_exec)
     data = task_features(task_exec, task_version, task_definition, cutoff) \
         .join(next_run_labels(task_exec, cutoff), KEYS, "inner")
-    train, test = data.randomSplit([1.0 - holdout, holdout], seed=seed)
+    data = write_new_table(task_exec.sparkSession, data, "task_failure_features", features_path)
+    held_out = F.pmod(F.xxhash64(*KEYS, F.lit(seed)), F.lit(1000)) < F.lit(round(1000 * holdout))
+    train, test = data.filter(~held_out), data.filter(held_out)
     model = _pipeline().fit(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
@@ -139,10 +148,20 @@ def score_tasks(model: PipelineModel, task_exec: DataFrame, task_version: DataFr
                          vector_to_array("probability")[1].alias("fail_probability"))
 
 
-def task_failure_model_job(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Train on the history, then score every task as of its newest run."""
+def task_failure_model_job(spark: SparkSession, tables_root: str,
+                           output_path: str | None = None) -> DataFrame:
+    """Train on the history, then score every task as of its newest run.
+
+    ``output_path`` gets three tables: the labelled ``features``, the held-out
+    ``metrics`` (one row, with the accuracy of always naming the commoner
+    outcome beside the model's own) and the ``scores``, which are returned.
+    """
     c = Catalog(spark, tables_root)
     execs, versions, defs = c["task_exec"], c["task_version"], c["task_definition"]
-    model, _ = train_failure_model(execs, versions, defs)
+    path = output_path or new_table_path(spark, "task_failure_model")
+    model, metrics = train_failure_model(execs, versions, defs, features_path=f"{path}/features")
+    write_new_table(spark, spark.createDataFrame([metrics], METRICS), "task_failure_model",
+                    f"{path}/metrics")
     newest = execs.agg(F.max("start_date")).first()[0]
-    return score_tasks(model, execs, versions, defs, newest + _dt.timedelta(microseconds=1))
+    scores = score_tasks(model, execs, versions, defs, newest + _dt.timedelta(microseconds=1))
+    return write_new_table(spark, scores, "task_failure_model", f"{path}/scores")

@@ -9,17 +9,19 @@ of ``api_response``.
 
 from __future__ import annotations
 
-import uuid
-
 import datetime as _dt
+import re
+import uuid
+from collections import Counter
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.names import col
 from keelson.functions.times import stamp_load_time
 from keelson.operators.filters import below, computed_columns, exception_rows, is_blank
-from keelson.session import output_root, utc_now
+from keelson.session import new_table_path, output_root, utc_now
 from keelson.sources import responses as R
 from keelson.sources.sinks import write_table
 from keelson.sources.tables import scan_table
@@ -43,6 +45,73 @@ def query_result_rows(api_response: DataFrame) -> DataFrame:
     return R.explode_records(ok, R.query_result_rows(F.col("body")), ["response_id"])
 
 
+#: ``Table[Column]`` or ``[Column]``, the property names of tabular query results.
+TABLE_PREFIX = r"(?s)^[^\[]*\[(.*)\]$"
+
+
+def any_query_result_rows(api_response: DataFrame) -> DataFrame:
+    """Result rows of the saved query results of every endpoint, whatever
+    their columns: ``endpoint`` and ``record``, a map from property to text."""
+    ok = api_response.filter(F.col("http_status") == F.lit(200))
+    return ok.select("endpoint", F.explode(R.result_row_maps(F.col("body"))).alias("record"))
+
+
+def query_result_completeness(records: DataFrame) -> DataFrame:
+    """Missing values per endpoint and property of :func:`any_query_result_rows`.
+
+    Every row also counts once under a NULL property, so one aggregation,
+    combined before the shuffle, gives both the rows of an endpoint and the
+    values of each property. The window sees one row per property.
+    """
+    text = F.lit(None).cast("string")
+    row_itself = F.array(F.struct(text.alias("key"), text.alias("value")))
+    counts = (records
+              .select("endpoint", F.inline(F.concat(row_itself, F.map_entries("record"))))
+              .groupBy("endpoint", F.col("key").alias("property"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count("value").alias("filled"),
+                   F.count_if(is_blank(F.col("value"))).alias("blank_count")))
+    row_count = F.max(F.when(F.col("property").isNull(), F.col("n"))) \
+                 .over(Window.partitionBy("endpoint"))
+    return (counts.withColumn("row_count", row_count)
+            .filter(F.col("property").isNotNull())
+            .select("endpoint", "property",
+                    F.regexp_replace("property", TABLE_PREFIX, "$1").alias("column_name"),
+                    "row_count", (F.col("row_count") - F.col("filled")).alias("null_count"),
+                    "blank_count"))
+
+
+def result_column_names(properties: list[str]) -> dict[str, str]:
+    """Column name of each property: without its table prefix, unless another
+    property would get the same name (ignoring case); those keep theirs whole."""
+    short = {p: re.sub(TABLE_PREFIX, r"\1", p) for p in properties}
+    uses = Counter(name.lower() for name in short.values())
+    names, taken = {}, set()
+    for p in sorted(properties):
+        name = short[p] if short[p] and uses[short[p].lower()] == 1 else p or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names[p] = name
+    return names
+
+
+def write_query_results(records: DataFrame, completeness: DataFrame, folder: str) -> dict:
+    """Write the result rows of each endpoint as a table of text columns and
+    return the table's path per endpoint. Only the endpoints and their column
+    names, which ``completeness`` lists, pass through the driver."""
+    properties: dict = {}
+    for r in completeness.select("endpoint", "property").collect():
+        properties.setdefault(r["endpoint"], []).append(r["property"])
+    paths = {}
+    for endpoint, names in properties.items():
+        own = records.filter(F.col("endpoint").eqNullSafe(F.lit(endpoint)))
+        table = own.select(*[F.col("record")[F.lit(p)].alias(name)
+                             for p, name in result_column_names(names).items()])
+        leaf = "no_endpoint" if endpoint is None else f"endpoint={quote(endpoint, safe='')}"
+        paths[endpoint] = write_table(table, f"{folder}/{leaf}")
+    return paths
+
+
 def _low_value(rec: Column, below_total, quantity) -> Column:
     return below(rec["LineTotal"], below_total) & (rec["Quantity"] == F.lit(quantity))
 
@@ -175,6 +244,20 @@ def query_result_rows_job(spark: SparkSession, tables_root: str) -> DataFrame:
     return query_result_rows(_responses(spark, tables_root))
 
 
+def query_result_completeness_job(spark: SparkSession, tables_root: str,
+                                  results_path: str | None = None) -> DataFrame:
+    """Write the rows of all saved query results as one table per endpoint
+    (under ``<results_path>/tables``) and return, per column, how many values
+    are missing. Bodies are parsed once, into ``<results_path>/records``."""
+    path = results_path or new_table_path(spark, "query_results")
+    rows = any_query_result_rows(_responses(spark, tables_root))
+    records = spark.read.parquet(write_table(rows, f"{path}/records"))
+    counts = spark.read.parquet(
+        write_table(query_result_completeness(records), f"{path}/completeness"))
+    write_query_results(records, counts, f"{path}/tables")
+    return counts
+
+
 def low_value_line_check_job(spark: SparkSession, tables_root: str) -> DataFrame:
     return low_value_line_check(_responses(spark, tables_root))
 

@@ -83,6 +83,18 @@ def query_result_rows(body: Column) -> Column:
         *[r[wire].alias(name) for name, (wire, _) in SALES_LINE_FIELDS.items()]))
 
 
+def result_row_maps(body: Column) -> Column:
+    """Rows of the first table of the first result of a tabular query
+    response whose columns are not known beforehand: one map per row from
+    property name to its value as text (NULL for a JSON null). Numbers are
+    read as variants, which keep decimals exact where text would round them."""
+    parsed = _parsed(body, T.StructType.fromDDL(
+        "results array<struct<tables: array<struct<rows: array<map<string, variant>>>>>>"))
+    rows = F.get(F.get(parsed["results"], 0)["tables"], 0)["rows"]
+    return F.transform(F.filter(rows, lambda r: r.isNotNull()),
+                       lambda r: F.transform_values(r, lambda _, v: v.cast("string")))
+
+
 def json_array_records(body: Column, schema: T.StructType) -> Column:
     """Elements of a top-level JSON array (pretty-printed or not)."""
     return _parsed(body, T.ArrayType(schema))

@@ -27,8 +27,9 @@ def test_model_separates_flaky_from_stable_tasks(spark):
     execs = spark.createDataFrame(rows, EXEC)
     tv = spark.createDataFrame(versions, "task_id BIGINT, task_type STRING, version_id INT, "
                                          "uat STRING, title STRING, system_id INT")
-    td = spark.createDataFrame([(t, "single", 1) for t in range(0, 400, 3)],
-                               "task_id BIGINT, task_type STRING, version_id INT")
+    td = spark.createDataFrame([(t, "single", 1, start) for t in range(0, 400, 3)],
+                               "task_id BIGINT, task_type STRING, version_id INT, "
+                               "saved_date TIMESTAMP")
     fitted, metrics = model.train_failure_model(execs, tv, td)
     assert metrics["auc"] > 0.8
     scored = model.score_tasks(fitted, execs, tv, td, start + dt.timedelta(days=40))
@@ -38,8 +39,22 @@ def test_model_separates_flaky_from_stable_tasks(spark):
     assert flaky > stable + 0.3
 
 
-def test_model_job_scores_every_task(spark, sf001):
-    out = model.task_failure_model_job(spark, sf001)
+def test_definitions_saved_after_the_cutoff_do_not_count(spark):
+    cutoff = dt.datetime(2025, 1, 10)
+    execs = spark.createDataFrame(
+        [(i, i, "single", dt.datetime(2025, 1, 5), True, 1, 1.0) for i in (1, 2, 3)], EXEC)
+    tv = spark.createDataFrame([], "task_id BIGINT, task_type STRING, version_id INT")
+    td = spark.createDataFrame(
+        [(1, "single", dt.datetime(2025, 1, 9)), (2, "single", cutoff), (3, "single", None)],
+        "task_id BIGINT, task_type STRING, saved_date TIMESTAMP")
+    feats = model.task_features(execs, tv, td, cutoff).collect()
+    assert {r.task_id: r.has_definition for r in feats} == {1: 1.0, 2: 0.0, 3: 0.0}
+
+
+def test_model_job_scores_every_task(spark, sf001, scratch_dir):
+    out = model.task_failure_model_job(spark, sf001, f"{scratch_dir}/model")
+    metrics = spark.read.parquet(f"{scratch_dir}/model/metrics").collect()
+    assert len(metrics) == 1 and 0 <= metrics[0].accuracy <= 1 and metrics[0].test_tasks > 0
     execs = spark.read.parquet(f"{sf001}/task_exec.parquet")
     assert out.count() == execs.select("task_id", "task_type").distinct().count()
     assert out.filter("fail_probability < 0 or fail_probability > 1").count() == 0

@@ -69,6 +69,43 @@ def test_query_result_uses_first_table_only(spark):
     assert got == [(1, 0.5), (1, 0.5), (2, None), (2, None)]
 
 
+def test_completeness_of_query_results_with_any_columns(spark, scratch_dir):
+    def body(rows):
+        return f'{{"results": [{{"tables": [{{"rows": [{rows}]}}, {{"rows": [{{"Other": 1}}]}}]}}]}}'
+
+    api = saved(spark, [
+        ("stock", "A", 200, body('{"T[Qty]": 12.00000000000000000005, "[Qty]": "", "Note": " "}, {"T[Qty]": null}')),
+        ("stock", "A", 200, body('{"T[Place]": {"bin": 1}}, {}')),
+        ("stock", "A", 500, body('{"T[Lost]": 1}')),
+        ("stock", "A", 200, body('{"T[Lost]": 1}') + " trailing"),
+        ("stock", "A", 200, '{"results": []}'),
+        (None, "A", 200, body('{"T[Qty]": ""}')),
+        ("empty", "A", 200, body("")),
+        ("customers", "A", 200, '{"value": [{"number": "1"}]}'),
+    ])
+    records = responses.any_query_result_rows(api)
+    counts = responses.query_result_completeness(records)
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted([
+        ("stock", "T[Qty]", "Qty", 4, 3, 0), ("stock", "[Qty]", "Qty", 4, 3, 1),
+        ("stock", "Note", "Note", 4, 3, 0), ("stock", "T[Place]", "Place", 4, 3, 0),
+        (None, "T[Qty]", "Qty", 1, 0, 1)], key=str)
+    paths = responses.write_query_results(records, counts, scratch_dir)
+    assert set(paths) == {"stock", None}
+    table = spark.read.parquet(paths["stock"])
+    assert sorted(table.columns) == ["Note", "Place", "T[Qty]", "[Qty]"]
+    assert table.count() == 4
+    assert [r[0] for r in table.select("`T[Qty]`").dropna().collect()] == ["12.00000000000000000005"]
+    assert [r[0] for r in table.select("Place").dropna().collect()] == ['{"bin":1}']
+
+
+def test_vendor_values(spark):
+    vendor = '{"No_": "V1", "Name": "N", "Contact": "", "Currency Code": null}'
+    api = saved(spark, [("vendors", "A", 200, f"[{vendor}, {vendor}]"),
+                        ("vendors", "A", 404, f"[{vendor}]"), ("vendors", "A", 200, "[]")])
+    got = [tuple(r) for r in responses.vendor_records(api).collect()]
+    assert got == [(0, "A", "V1", "N", None, None, "", None, None)] * 2
+
+
 def test_item_prices_keep_twenty_digits(spark):
     body = '[\n {"No_": "01", "Description": "x", "Unit Price": 2.04000000000000003553,' \
            ' "Unit Cost": 0, "Vendor No_": ""}\n]'
@@ -106,7 +143,7 @@ def test_exception_run_equals_the_four_checks(spark, sf001, scratch_dir):
 
 
 RESPONSE_SQL = ["odata_records", "missing_email_check", "query_result_rows",
-                "low_value_line_check", "price_list_items", "blank_vendor_item_check",
+                "query_result_completeness", "low_value_line_check", "price_list_items", "blank_vendor_item_check",
                 "zero_price_item_check", "api_error_responses", "company_list"]
 
 
