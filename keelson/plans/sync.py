@@ -100,7 +100,9 @@ def snapshot_changes(stage: DataFrame) -> DataFrame:
     comparison) finds, for each side, the smallest and greatest payload: they
     differ exactly when the side holds more than one distinct row. Exact repeats
     therefore cost nothing extra and the whole feed is a single shuffle of the stage.
+    Rows without an extract time belong to no extract and are left out.
     """
+    stage = stage.filter(F.col("extract_ts").isNotNull())
     payload = F.struct(*[F.col(c) for c in PAYLOAD])
     micros = F.unix_micros("extract_ts")
     times = [r[0] for r in stage.select(micros.alias("us")).distinct().orderBy("us").collect()]
