@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.words import mix, text_buffer, text_slices, window_hashes, word_hashes
+from keelson.llm.words import SPACES, mix, text_buffer, text_slices, window_hashes, word_hashes
 
 FEATURE_BITS = 18
 #: Labelled documents that the model is fitted on, at most.
@@ -24,10 +24,11 @@ MAX_LABELLED = 8_000
 PASSES = 15
 COST = 1.0
 
+#: The kind of each byte as one bit. Only white space has none; control characters share one.
 _FORM = np.zeros(256, np.uint64)
-for _byte in range(33, 256):
+for _byte in set(range(256)) - set(SPACES):
     _kind = (0 if 97 <= _byte <= 122 or _byte >= 128 else 1 if 65 <= _byte <= 90 else
-             2 if 48 <= _byte <= 57 else _byte - 30)
+             2 if 48 <= _byte <= 57 else 40 if _byte < 32 else _byte - 30)
     _FORM[_byte] = 1 << (_kind & 63)
 
 
