@@ -1,7 +1,8 @@
 """Find secrets in texts: known patterns, and strings that compression finds novel.
 
 Patterns find assignments of credentials, access keys and long hexadecimal runs.
-Beyond these, a long string near a sensitive word is a candidate. It is
+Beyond these, a long string near a sensitive word is a candidate; in
+``NAME=value`` that is the value, and the name may be the sensitive word. It is
 compressed with zstandard after a dictionary of common identifiers and of the
 text around it. Names, paths and repeated values cost few extra bytes that way;
 a string that stays almost as long as it was is random, and is reported.
@@ -26,7 +27,10 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_LEAST = 20
+_LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % _LEAST)
+#: Equals signs between a name and its value, not those that end a base64 string.
+_EQUALS = re.compile(r"=+(?=[^=])")
 _SENSITIVE = re.compile(r"key|auth|bearer|credential|private|signature|session|cookie|pwd|passphrase", re.I | re.A)
 _BEFORE = 48
 _AROUND = 2000
@@ -56,6 +60,19 @@ def _novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
     return (len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))) / (end - start)
 
 
+def _values(run: str) -> list[tuple[int, int]]:
+    """Start and end of the values in a run such as ``NAME=value``, the last one first.
+
+    A value too short to be a candidate is taken together with what stands before it.
+    """
+    values, end = [], len(run)
+    for before, start in [*reversed([m.span() for m in _EQUALS.finditer(run)]), (0, 0)]:
+        if end - start >= _LEAST:
+            values.append((start, end))
+            end = before
+    return values
+
+
 def find_secrets(text: str, identifiers: Sequence[str] = IDENTIFIERS) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret, by start and kind; ends are exclusive.
 
@@ -71,14 +88,20 @@ def find_secrets(text: str, identifiers: Sequence[str] = IDENTIFIERS) -> list[tu
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     known = list(spans)
     dictionary = " ".join(identifiers).encode()
-    for match in _LONG.finditer(text):
-        start, end = match.span()
-        value = match[0]
-        if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                and _SENSITIVE.search(text, max(0, start - _BEFORE), start)
+
+    def novel(start: int, end: int) -> bool:
+        value = text[start:end]
+        return (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+                and _SENSITIVE.search(text, max(0, start - _BEFORE), start) is not None
                 and not any(s < end and start < e for s, e, _ in known)
-                and _novelty(text, start, end, dictionary) >= NOVELTY):
-            spans.append((start, end, "novel"))
+                and _novelty(text, start, end, dictionary) >= NOVELTY)
+
+    for match in _LONG.finditer(text):
+        values = [(match.start() + s, match.start() + e) for s, e in _values(match[0])]
+        found = [v for v in values if novel(*v)]
+        if not found and match.span() not in values and novel(*match.span()):
+            found = [match.span()]
+        spans += [(*v, "novel") for v in found]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
