@@ -31,7 +31,8 @@ _LEAST = 20
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % _LEAST)
 #: Equals signs between a name and its value, not those that end a base64 string.
 _EQUALS = re.compile(r"=+(?=[^=])")
-_SENSITIVE = re.compile(r"key|auth|bearer|credential|private|signature|session|cookie|pwd|passphrase", re.I | re.A)
+_SENSITIVE = re.compile(
+    r"password|passwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie|pwd|passphrase", re.I | re.A)
 _BEFORE = 48
 _AROUND = 2000
 #: Share of its length that a string must still cost to count as novel.
