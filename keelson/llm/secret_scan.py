@@ -4,8 +4,9 @@ Patterns find assignments of credentials, access keys and long hexadecimal runs.
 Beyond these, a long string near a sensitive word is a candidate; in
 ``NAME=value`` that is the value, and the name may be the sensitive word. It is
 compressed with zstandard after a dictionary of common identifiers and of the
-text around it. Names, paths and repeated values cost few extra bytes that way;
-a string that stays almost as long as it was is random, and is reported.
+text around it, without other copies of the string. Names and paths cost few
+extra bytes that way; a string that stays almost as long as it was is random, and
+is reported wherever it stands in the text.
 """
 
 from __future__ import annotations
@@ -54,8 +55,13 @@ IDENTIFIERS = (
 
 
 def _novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
-    """Extra compressed bytes for each character of a string in its surroundings."""
-    around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
+    """Extra compressed bytes for each character of a string in its surroundings.
+
+    Other copies of the string are blanked out, also those that the surroundings cut.
+    """
+    value, size = text[start:end], end - start
+    before = text[max(0, start - _AROUND - size):start].replace(value, "\n" * size)[-_AROUND:]
+    around = before + "\n" + text[end:end + _AROUND + size].replace(value, "\n" * size)[:_AROUND]
     primed = zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
         dictionary + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
     return (len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))) / (end - start)
@@ -77,8 +83,8 @@ def _values(run: str) -> list[tuple[int, int]]:
 def find_secrets(text: str, identifiers: Sequence[str] = IDENTIFIERS) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret, by start and kind; ends are exclusive.
 
-    Matches of one kind do not overlap. A novel string is reported only outside
-    the spans that the patterns found.
+    Matches of one kind do not overlap. A novel string is reported at each of its
+    places, but only outside the spans that the patterns found.
     """
     spans = []
     lowered = text.lower()
@@ -87,22 +93,30 @@ def find_secrets(text: str, identifiers: Sequence[str] = IDENTIFIERS) -> list[tu
     if "AKIA" in text:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = list(spans)
+    taken = bytearray(len(text))
+    for start, end, _ in spans:
+        taken[start:end] = b"\1" * (end - start)
+    random: set[str] = set()
     dictionary = " ".join(identifiers).encode()
 
     def novel(start: int, end: int) -> bool:
         value = text[start:end]
-        return (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                and _SENSITIVE.search(text, max(0, start - _BEFORE), start) is not None
-                and not any(s < end and start < e for s, e, _ in known)
-                and _novelty(text, start, end, dictionary) >= NOVELTY)
+        return value in random or (
+            any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+            and _SENSITIVE.search(text, max(0, start - _BEFORE), start) is not None
+            and 1 not in taken[start:end] and _novelty(text, start, end, dictionary) >= NOVELTY)
 
     for match in _LONG.finditer(text):
         values = [(match.start() + s, match.start() + e) for s, e in _values(match[0])]
         found = [v for v in values if novel(*v)]
         if not found and match.span() not in values and novel(*match.span()):
             found = [match.span()]
-        spans += [(*v, "novel") for v in found]
+        random.update(text[s:e] for s, e in found)
+    copies = [m.span() for value in random for m in re.finditer(re.escape(value), text)]
+    for start, end in sorted(copies, key=lambda c: (c[0], -c[1])):
+        if 1 not in taken[start:end]:
+            taken[start:end] = b"\1" * (end - start)
+            spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
