@@ -8,6 +8,8 @@ stages and writes each result, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +22,32 @@ from keelson.sources.tables import scan_table
 #: Documents below this score are rejected. It is lower than the score from which
 #: a document counts as good, so that doubtful ones stay.
 LEAST_QUALITY = 0.5
+ROW_NUMBER = "_row_number"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own each, in the order of their ids.
+
+    It is the id itself unless ids are missing or repeated.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(ROW_NUMBER, F.col("doc_id").cast("long"))
+    placed = docs.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), ROW_NUMBER)
+    return write_new_table(spark, ordered.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered-documents")
 
 
-def _without(spark: SparkSession, docs: DataFrame, decided: DataFrame, same: list[str]) -> DataFrame:
-    """Documents but for those decided against (``kept`` is false).
+def _without(spark: SparkSession, docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents but for those that ``find`` returns.
 
-    Of rows that repeat an id and agree in ``same``, one stays. Both lists of ids
-    are written first, so that Spark knows their size when it joins.
+    ``find`` gets the documents with their numbers as ``doc_id``, so rows that share
+    an id, or have none, are told apart. What it finds is written first, so that
+    Spark knows its size when it joins.
     """
-    dropped = write_new_table(spark, decided.where("not kept").select("doc_id").distinct(), "dropped-documents")
-    repeated = write_new_table(spark, decided.where("kept and doc_id is not null").groupBy("doc_id").count()
-                               .where("count > 1").select("doc_id"), "repeated-documents")
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(same)
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    rows = _numbered(spark, docs)
+    dropped = write_new_table(spark, find(rows.withColumn("doc_id", F.col(ROW_NUMBER))).select(
+        F.col("doc_id").alias(ROW_NUMBER)), "dropped-documents")
+    return rows.join(dropped, ROW_NUMBER, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,19 +58,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents whose texts differ in white space at most."""
-    return _without(spark, docs, exact_duplicates(spark, docs), ["doc_id", "text"])
+    return _without(spark, docs, lambda rows: exact_duplicates(spark, rows).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(spark, docs, near_duplicates(spark, docs), ["doc_id"])
+    return _without(spark, docs, lambda rows: near_duplicates(spark, rows).where("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the sources' target weights allow, each document once."""
-    copies = jobs.mix_documents(spark, docs, 1.0)
-    dropped = write_new_table(spark, copies.where("copies = 0").select("doc_id").distinct(), "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(spark, docs, lambda rows: jobs.mix_documents(spark, rows, 1.0).where("copies = 0"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
