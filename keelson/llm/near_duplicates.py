@@ -34,8 +34,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 512
 #: The sketch estimate is off by about 0.04; pairs down to so far below the
-#: threshold are compared exactly.
-MARGIN = 0.15
+#: threshold are compared exactly, so that sketches lose next to no similar pair.
+MARGIN = 0.25
 #: Upper bounds of a tile. Below them a group of n documents is cut into about
 #: the square root of n tiles over 8 (bands) or 3 (full sets), so that a large
 #: group spreads over many tasks while its rows are copied few times.
