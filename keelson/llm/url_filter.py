@@ -8,6 +8,9 @@ not differ significantly from that of its host is merged with the others like
 it. A template is rejected when the share of blocked pages among its judged
 ones, smoothed towards none, is above one half; without evidence it is allowed.
 
+Templates reach one segment deeper than the longest rule, and three segments at
+least: pages that differ only further down are judged alike by every rule.
+
 All steps are column expressions, joins and aggregations. The tree is built from
 one row for each distinct template, not from pages.
 """
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from keelson.sources.sinks import write_new_table
 
-LEVELS = 3
+#: Segments of a path that templates tell apart, at least.
+LEAST_LEVELS = 3
 MANY_CHILDREN = 20
 #: Allowed pages that every template is taken to have besides its judged ones.
 PRIOR_PAGES = 1.0
@@ -54,13 +58,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _template_tree(spark: SparkSession, paths: DataFrame) -> DataFrame:
+def _template_tree(spark: SparkSession, paths: DataFrame, levels: int) -> DataFrame:
     """``(host, segments, template, blocked_share)`` for each distinct path of segments.
 
     ``paths`` has ``host, segments, judged, blocked, pages``.
     """
-    tree = paths.withColumn("template", F.slice("segments", 1, LEVELS))
-    for level in range(1, LEVELS + 1):
+    tree = paths.withColumn("template", F.slice("segments", 1, levels))
+    for level in range(1, levels + 1):
         parent, child = F.slice("template", 1, level - 1), F.try_element_at("template", F.lit(level))
         tree = tree.withColumn("parent", parent).withColumn("child", child)
         children = tree.where("child is not null").groupBy("host", "parent", "child").agg(F.sum("pages").alias("own"))
@@ -70,7 +74,7 @@ def _template_tree(spark: SparkSession, paths: DataFrame) -> DataFrame:
         rare = write_new_table(spark, children.join(parents, ["host", "parent"]).where(
             F.col("own") * MANY_CHILDREN < F.col("total")).select(
             "host", "parent", "child", F.lit(True).alias("rare")), "template-wildcards")
-        rest = F.slice("template", level + 1, LEVELS)
+        rest = F.slice("template", level + 1, levels)
         tree = tree.join(rare, ["host", "parent", "child"], "left").withColumn(
             "template", F.when(F.col("rare"), F.concat("parent", F.array(F.lit("*")), rest))
             .otherwise(F.col("template"))).drop("parent", "child", "rare")
@@ -111,7 +115,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
     paths = write_new_table(spark, judged.groupBy("host", "segments").agg(
         F.count("match").alias("judged"), F.count_if(F.col("match.verdict") == "block").alias("blocked"),
         F.count("*").alias("pages")), "url-paths")
-    templates = _template_tree(spark, paths)
+    deepest = max((sum(s != "" for s in rule.split("/")[1:]) for rule, _ in rules), default=0)
+    templates = _template_tree(spark, paths, max(LEAST_LEVELS, deepest + 1))
     verdict = F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")
     return judged.join(templates, ["host", "segments"], "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"),
