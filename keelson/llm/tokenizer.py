@@ -1,17 +1,18 @@
 """Byte-pair encoding and decoding with a tokenization automaton.
 
 The automaton's arcs are labelled with tokens, and it accepts exactly the token
-sequences that the merges produce. It is compiled by adding one gadget for each
-merge, in order. The gadget of ``a b -> ab``
+sequences that the merges produce. Each merge changes it, in order: ``a b -> ab``
 
 * takes the arc ``b`` away from the state that ``a`` leads to, since the two
   can no longer stand side by side, and
 * adds an arc ``ab`` wherever ``a`` may stand, leading to the state that ``b``
   led to at that time.
 
-States share what they inherit, so the automaton takes space in proportion to
-the merges. A word has one accepted path, found from left to right by table
-look-ups. Decoding emits the labels of the arcs.
+States and arcs are not written out, as there is an arc for most pairs of tokens.
+Whether a token may follow another is worked out from the merges that made both
+when it is first asked, which takes space in proportion to the merges. A word has
+one accepted path, found from left to right by trying the longest token first and
+stepping back where none fits. Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
