@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import archives, mixture, quality, secret_scan, tokenizer, url_filter
+from keelson.llm.collocations import collocations
 from keelson.llm.embedding_duplicates import similar_vectors
 from keelson.llm.exact_duplicates import exact_duplicates
 from keelson.llm.near_duplicates import near_duplicates
@@ -126,3 +127,8 @@ def tokenize_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str
 def tokens_job(spark: SparkSession, tables_root: str) -> DataFrame:
     """Tokenize every document."""
     return tokenize_documents(spark, scan_table(spark, tables_root, "documents"))
+
+
+def phrase_collocations_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations(spark, scan_table(spark, tables_root, "documents"))
