@@ -5,11 +5,11 @@ to the longest phrase, padded with nulls where the piece ends. Only these window
 counted. A phrase occurs as often as windows begin with it, so a ROLLUP over the window's
 columns, last one first, gives the counts of all shorter phrases.
 
-Most windows would be unique, though few of them hold a frequent phrase. Pairs of
-adjacent words are therefore counted by hash first, and a window ends where the next
-pair is rarer than a phrase must be: no phrase across it can be frequent. The frequent
-pairs go to the tasks as a bitmap of fixed size, in which a rare pair may pass by chance.
-That costs a longer window and changes no count.
+Most windows would be unique, though few of them hold a frequent phrase. Words and pairs
+of adjacent words are therefore counted by hash first, and a window ends before the first
+word or pair that is rarer than a phrase must be: no phrase across it can be frequent. The
+frequent ones go to the tasks as a bitmap of fixed size, in which a rare one may pass by
+chance. That costs a longer window and changes no count.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from keelson.llm.words import mix, text_slices, word_hashes
 from keelson.sources.sinks import write_new_table
 
 LONGEST = 5
-#: Bits of the map of frequent pairs: 16 MB.
-PAIR_BITS = 1 << 27
+#: Bits of the map of frequent words and pairs: 16 MB.
+MAP_BITS = 1 << 27
 _BLOCK_BITS = 1 << 15
 #: Each language's phrases are ranked in so many parts before the best of all parts.
 RANKING_PARTS = 512
@@ -52,32 +52,34 @@ def _piece_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.nd
     return flat.filter(full).dictionary_encode(), text, joined
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of documents with their words, each word's text, whether the next word is in
-    the same piece, and the hash of both with the language."""
+    the same piece, and hashes with the language of each word and of each pair."""
     for batch in text_slices(batches, "text"):
         words, text, joined = _piece_words(batch.column("text"))
         if len(words):
-            own = word_hashes(words.dictionary)[0][words.indices.to_numpy()]
-            language = batch.column("language").to_numpy().view(np.uint64)[text]
-            yield batch, words, text, joined, mix(own[:-1] * np.uint64(3) + mix(own[1:] + language[:-1]))
+            own = mix(word_hashes(words.dictionary)[0][words.indices.to_numpy()] + batch.column("language").to_numpy().view(np.uint64)[text])
+            yield batch, words, text, joined, own, mix(own[:-1] * np.uint64(3) + own[1:])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, _, joined, pairs in _slices(batches):
-        found, n = np.unique(pairs[joined[:-1]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["pair", "n"])
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words and of pairs within pieces, by hash."""
+    for _, _, _, joined, own, pairs in _slices(batches):
+        found, n = np.unique(np.concatenate([own, pairs[joined[:-1]]]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
 def _windows(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def is_frequent(keys: np.ndarray) -> np.ndarray:
+        bit = keys % np.uint64(MAP_BITS)
         bitmap = np.frombuffer(frequent.value, np.uint8)
-        for batch, words, text, joined, pairs in _slices(batches):
-            bit = pairs % np.uint64(PAIR_BITS)
-            follows = joined[:-1] & ((bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 != 0)
+        return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 != 0
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words, text, joined, own, pairs in _slices(batches):
+            follows, inside = joined[:-1] & is_frequent(pairs), is_frequent(own)
             language, word = batch.column("lang").dictionary_encode(), words.indices.to_numpy()
-            columns = {"lang": pa.array(language.indices.to_numpy()[text]), "w1": words.indices}
-            inside = np.ones(len(word), bool)
+            columns = {"lang": pa.array(language.indices.to_numpy()[text]), "w1": pa.array(word, mask=~inside)}
             for k in range(1, LONGEST):  # the word that leads by k
                 inside[:-k] &= follows[k - 1:]
                 inside[-k:] = False
@@ -90,11 +92,11 @@ def _windows(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def _bitmap(spark: SparkSession, frequent: DataFrame) -> Broadcast:
-    """Bitmap of the pairs' hashes, sent to all tasks."""
-    bit = F.pmod(F.col("pair"), F.lit(PAIR_BITS))
+    """Bitmap of the keys, sent to all tasks."""
+    bit = F.pmod(F.col("key"), F.lit(MAP_BITS))
     blocks = frequent.groupBy(F.floor(bit / _BLOCK_BITS).alias("block")).agg(
         F.bitmap_construct_agg((bit % _BLOCK_BITS)).alias("bits"))
-    whole = bytearray(PAIR_BITS // 8)
+    whole = bytearray(MAP_BITS // 8)
     for block, bits in blocks.toLocalIterator():
         start = block * _BLOCK_BITS // 8
         whole[start:start + len(bits)] = bits
@@ -107,7 +109,7 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int, lang_col: st
     ``least`` times or more in a language; ``size`` 0 counts all words of the language."""
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), F.translate(text_col, _UPPER, _LOWER).alias("text"))
-    frequent = texts.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    frequent = texts.mapInArrow(_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     windows = texts.mapInArrow(_windows(_bitmap(spark, frequent)), f"lang string, {' string, '.join(_COLUMNS)} string, n long")
     counted = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     # Of the columns, the last ones are summed over: their bits are set in the grouping id.
@@ -143,7 +145,8 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 100, top: in
     counts = phrase_counts(spark, docs, least, lang_col, text_col)
     phrases = counts.where("size >= 2").withColumnRenamed("n", "a")
     parts = counts.where("size >= 1").select("lang", "phrase", "n")
-    totals = counts.where("size = 0").select("lang", "n")
+    # A table of its own, so that Spark sees how small it is and need not deal phrases by language.
+    totals = write_new_table(spark, counts.where("size = 0").select("lang", "n"), "language-words")
 
     longer = phrases.where("size > 2").withColumn("inner_size", F.explode(F.sequence(F.lit(2), F.col("size") - 1))) \
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("inner_size") + 1))) \
