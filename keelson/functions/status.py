@@ -32,11 +32,16 @@ def _get(v: Column, path: str, typ: str = "string") -> Column:
 def whole_json(body: Column) -> Column:
     """The body as a VARIANT, or NULL unless all of its text is one JSON value.
 
-    The parser stops after the first value, so the body is read as the only
-    element of an array; text after it then makes the array invalid or longer.
+    The parser stops after the first value and ignores what follows. So the body is
+    read as the first of two elements of an array, the second being the body's own
+    hash: text after the value makes the array invalid, longer, or end without the hash.
     """
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    seal = F.xxhash64(body)
+    sealed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))),
+                               "$", "array<variant>")
+    # As the element of an array, the parsed body is a variable of the lambda and is parsed once.
+    return F.get(F.transform(F.array(sealed), lambda s: F.when(
+        (F.size(s) == 2) & (F.try_variant_get(F.get(s, 1), "$", "bigint") == seal), F.get(s, 0))), 0)
 
 
 def is_object(v: Column) -> Column:

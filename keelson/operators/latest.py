@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.names import col
+from keelson.operators.lookups import join_null_safe
 from keelson.sources.sinks import write_new_table
 
 
@@ -26,10 +27,12 @@ def rows_at_max(df: DataFrame, keys, value: str) -> DataFrame:
     written first: Spark then knows their size, and broadcasts them when they are
     small, so that the rows themselves are not shuffled. Otherwise the semi join
     is keyed on the keys *and* the value, which spreads the rows of a hot key.
+    Rows whose key is NULL belong together like any others.
     """
     keys = list(keys)
-    best = write_new_table(df.sparkSession, max_per_key(df, keys, value), "greatest-per-key")
-    return df.join(best, keys + [value], "left_semi")
+    best = write_new_table(df.sparkSession, max_per_key(df, keys, value).where(col(value).isNotNull()),
+                           "greatest-per-key")
+    return join_null_safe(df, best, keys + [value], "left_semi")
 
 
 def latest_by(df: DataFrame, keys, order: list[Column | str],

@@ -40,6 +40,14 @@ def join_roles(df: DataFrame, dim: DataFrame, key: str, roles: dict[str, str],
     return out
 
 
+def join_null_safe(df: DataFrame, other: DataFrame, keys, how: str) -> DataFrame:
+    """Join on columns of the same names, with NULL equal to NULL. The result has
+    the columns of ``df`` and, unless it is a semi or anti join, the others of ``other``."""
+    renamed = other.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    equal = [col(k).eqNullSafe(col(f"__right_{k}")) for k in keys]
+    return df.join(renamed, equal, how).drop(*(f"__right_{k}" for k in keys))
+
+
 def collapse_by_max(df: DataFrame, keys, cols) -> DataFrame:
     """One row per key with each column's maximum taken separately, so the
     values of one output row may come from different input rows."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.lookups import join_null_safe
+
 
 def with_max_before(rows: DataFrame, keys, part: str, order: str, value: Column,
                     alias: str) -> DataFrame:
@@ -22,7 +24,6 @@ def with_max_before(rows: DataFrame, keys, part: str, order: str, value: Column,
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     carried = (rows.groupBy(*keys, part).agg(F.max(value).alias("__own"))
                .select(*keys, part, F.max("__own").over(earlier).alias("__carried")))
-    return (rows.withColumn("__inside", F.max(value).over(inside))
-            .join(carried, [*keys, part], "left")
+    return (join_null_safe(rows.withColumn("__inside", F.max(value).over(inside)), carried, [*keys, part], "left")
             .withColumn(alias, F.greatest("__inside", "__carried"))
-            .drop("__inside", "__carried"))
+            .select(*rows.columns, alias))

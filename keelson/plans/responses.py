@@ -17,6 +17,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.functions.names import col
 from keelson.functions.times import stamp_load_time
@@ -175,7 +176,7 @@ def customer_contact_columns(api_response: DataFrame) -> DataFrame:
 
 def api_error_responses(api_response: DataFrame) -> DataFrame:
     """Failed calls with the error code and message of ``{"error": {...}}`` bodies."""
-    err = F.from_json("body", "struct<error: struct<code: string, message: string>>")["error"]
+    err = R.parsed_body(F.col("body"), T.StructType.fromDDL("error struct<code: string, message: string>"))["error"]
     return api_response.filter(F.col("http_status") != F.lit(200)).select(
         "response_id", "endpoint", "company", "http_status",
         err["code"].alias("error_code"), err["message"].alias("message"),

@@ -104,8 +104,8 @@ def run_outcomes(job_poll: DataFrame, as_of: _dt.datetime, timeout="60 minutes",
     One conditional aggregation per job then finds the first terminal and the last
     successful poll before the deadline and the first poll at or after it.
     Repeated poll rows do not change a minimum or maximum, so they need no
-    de-duplication pass. Jobs without any counting poll come back from the list
-    of deadlines.
+    de-duplication pass. The deadlines take part in it as rows without a poll, which
+    keeps jobs that have no counting poll.
     """
     jobs = write_new_table(job_poll.sparkSession, job_deadlines(job_poll, timeout, grace)
                            .filter(F.col("job_id").isNotNull()), "job_deadlines")
@@ -122,11 +122,13 @@ def run_outcomes(job_poll: DataFrame, as_of: _dt.datetime, timeout="60 minutes",
                       F.coalesce(F.col("s.is_terminal"), F.lit(False)).alias("terminal"))
     before = F.col("polled_at") < F.col("deadline")
     good = F.col("s").isNotNull()
-    per_job = parsed.groupBy("job_id").agg(
-        F.min(F.when(before & good & F.col("s.is_terminal"), detail)).alias("first_end"),
-        F.max(F.when(before & good, detail)).alias("last_before"),
-        F.min(F.when(~before, detail)).alias("cut"))
-    per_job = jobs.join(per_job, "job_id", "left")
+    polled = parsed.select(
+        "job_id", "closes",
+        F.when(before & good & F.col("s.is_terminal"), detail).alias("end"),
+        F.when(before & good, detail).alias("before"), F.when(~before, detail).alias("after"))
+    per_job = polled.unionByName(jobs.select("job_id", "closes"), allowMissingColumns=True) \
+        .groupBy("job_id", "closes").agg(F.min("end").alias("first_end"), F.max("before").alias("last_before"),
+                                         F.min("after").alias("cut"))
     cut_counts = F.col("cut.ok") & (F.col("cut.polled_at") <= F.col("closes"))
     cut_ends = F.coalesce(cut_counts & F.col("cut.terminal"), F.lit(False))
     decided = F.when(F.col("first_end").isNotNull(), F.col("first_end")) \
@@ -213,10 +215,10 @@ def latest_run_per_flow(factory_run: DataFrame) -> DataFrame:
 def pipeline_duration_report(factory_run: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Runs, failure share and run-time percentiles of each pipeline.
 
-    Copies of a run count once. Percentiles come from a mergeable sketch (relative
+    A run listed several times counts once, in its most recent state. Percentiles come from a mergeable sketch (relative
     rank error 1/accuracy) of the runs that ended.
     """
-    runs = factory_run.select("run_id", "pipeline_name", "status", "duration_ms").dropDuplicates(["run_id"])
+    runs = latest_by(factory_run, ["run_id"], _state_order(), ["run_id", "pipeline_name", "status", "duration_ms"])
     status = F.lower("status")
     ended, failed = status.isin("succeeded", "failed", "cancelled"), status == "failed"
     duration = F.when(ended, F.col("duration_ms"))
@@ -246,6 +248,11 @@ def factory_idle_windows(factory_run: DataFrame) -> DataFrame:
         "factory_name", "idle_from", F.col("run_start").alias("idle_to"))
 
 
+def _state_order() -> list[Column]:
+    """Order of the states of one run, the most recent one last."""
+    return [F.col("last_updated"), F.col("run_end").isNull(), F.col("run_end"), F.col("status")]
+
+
 def upsert_runs(run_table: DataFrame | None, listing: DataFrame) -> DataFrame:
     """Merge a run listing into a run table keyed by run_id, keeping each
     run's most recent state: greatest last_updated, then the greater run_end
@@ -254,8 +261,7 @@ def upsert_runs(run_table: DataFrame | None, listing: DataFrame) -> DataFrame:
     rows = listing.select(*RUN_COLUMNS)
     if run_table is not None:
         rows = run_table.select(*RUN_COLUMNS).unionByName(rows)
-    return latest_by(rows, ["run_id"], [F.col("last_updated"), F.col("run_end").isNull(),
-                                        F.col("run_end"), F.col("status")], RUN_COLUMNS)
+    return latest_by(rows, ["run_id"], _state_order(), RUN_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.names import col
+from keelson.functions.status import whole_json
 
 #: Customer properties reported by the checks; the wire spelling of the
 #: names varies (``displayName``, ``displayname``, ``EMail``), so they are
@@ -54,12 +55,12 @@ def property_ci(record: Column, name: str) -> Column:
     return F.get(hits, 0)["value"]
 
 
-def _parsed(body: Column, kind: T.DataType) -> Column:
+def parsed_body(body: Column, kind: T.DataType) -> Column:
     """The body as a value of ``kind``, or NULL unless all of its text is one
     such JSON value. It is read as the only element of an array, since the
-    parser would ignore text after a value that stands alone."""
+    parser would take a single object for a list of one."""
     elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(kind))
-    return F.when(F.size(elements) == 1, F.get(elements, 0))
+    return F.when(whole_json(body).isNotNull() & (F.size(elements) == 1), F.get(elements, 0))
 
 
 def odata_records(body: Column, fields=CUSTOMER_FIELDS) -> Column:
@@ -67,7 +68,7 @@ def odata_records(body: Column, fields=CUSTOMER_FIELDS) -> Column:
     ``fields`` (names matched ignoring case; properties such as
     ``@odata.etag`` that are not asked for are dropped). String values are
     unescaped; missing or JSON-null properties give NULL."""
-    parsed = _parsed(body, _ODATA_MAPS)
+    parsed = parsed_body(body, _ODATA_MAPS)
     return F.transform(parsed["value"], lambda rec: F.struct(
         *[property_ci(rec, f).alias(f) for f in fields]))
 
@@ -76,7 +77,7 @@ def query_result_rows(body: Column) -> Column:
     """Rows of the first table of the first result of a tabular query
     response, with the ``Table[...]`` prefix removed from the names."""
     row = ", ".join(f"`{wire}`: {typ}" for wire, typ in SALES_LINE_FIELDS.values())
-    parsed = _parsed(body, T.StructType.fromDDL(
+    parsed = parsed_body(body, T.StructType.fromDDL(
         f"results array<struct<tables: array<struct<rows: array<struct<{row}>>>>>>"))
     rows = F.get(F.get(parsed["results"], 0)["tables"], 0)["rows"]
     return F.transform(rows, lambda r: F.struct(
@@ -88,7 +89,7 @@ def result_row_maps(body: Column) -> Column:
     response whose columns are not known beforehand: one map per row from
     property name to its value as text (NULL for a JSON null). Numbers are
     read as variants, which keep decimals exact where text would round them."""
-    parsed = _parsed(body, T.StructType.fromDDL(
+    parsed = parsed_body(body, T.StructType.fromDDL(
         "results array<struct<tables: array<struct<rows: array<map<string, variant>>>>>>"))
     rows = F.get(F.get(parsed["results"], 0)["tables"], 0)["rows"]
     return F.transform(F.filter(rows, lambda r: r.isNotNull()),
@@ -97,13 +98,13 @@ def result_row_maps(body: Column) -> Column:
 
 def json_array_records(body: Column, schema: T.StructType) -> Column:
     """Elements of a top-level JSON array (pretty-printed or not)."""
-    return _parsed(body, T.ArrayType(schema))
+    return parsed_body(body, T.ArrayType(schema))
 
 
 def value_array_records(body: Column, schema: T.StructType) -> Column:
     """Elements of the ``value`` array of a JSON object."""
     wrapped = T.StructType([T.StructField("value", T.ArrayType(schema))])
-    return _parsed(body, wrapped)["value"]
+    return parsed_body(body, wrapped)["value"]
 
 
 def ok_responses(api_response: DataFrame, endpoint: str) -> DataFrame:
