@@ -241,11 +241,11 @@ def factory_idle_windows(factory_run: DataFrame) -> DataFrame:
     """
     until = F.coalesce("run_end", "last_updated")
     busy = (factory_run.filter(until >= F.col("run_start"))
-            .groupBy("factory_name", "run_start").agg(F.max(until).alias("until"))
+            .groupBy(F.struct("factory_name").alias("factory"), "run_start").agg(F.max(until).alias("until"))
             .withColumn("hour", F.floor(F.unix_seconds("run_start") / 3600)))
-    placed = with_max_before(busy, ["factory_name"], "hour", "run_start", F.col("until"), "idle_from")
+    placed = with_max_before(busy, ["factory"], "hour", "run_start", F.col("until"), "idle_from")
     return placed.filter(F.col("idle_from") < F.col("run_start")).select(
-        "factory_name", "idle_from", F.col("run_start").alias("idle_to"))
+        "factory.factory_name", "idle_from", F.col("run_start").alias("idle_to"))
 
 
 def _state_order() -> list[Column]:

@@ -137,20 +137,20 @@ def failure_incidents(check_history: DataFrame) -> DataFrame:
     count once. Failed runs belong together when the same successful run is the
     last one before them; the next successful run has that one before it too.
     """
-    task = ["task_id", "task_type"]
     stretch = F.floor(F.col("exec_id") / IDS_PER_STRETCH)
     ended = (check_history.filter(F.col("success_ind").isNotNull())
-             .select(*task, "exec_id", "start_date", "success_ind", stretch.alias("stretch"))
-             .repartition(*task, "stretch").dropDuplicates([*task, "stretch", "exec_id"]))
+             .select(F.struct("task_id", "task_type").alias("task"), "exec_id", "start_date", "success_ind",
+                     stretch.alias("stretch"))
+             .repartition("task", "stretch").dropDuplicates(["task", "stretch", "exec_id"]))
     success, failed = F.col("success_ind"), ~F.col("success_ind")
-    placed = with_max_before(ended, task, "stretch", "exec_id", F.when(success, F.col("exec_id")),
+    placed = with_max_before(ended, ["task"], "stretch", "exec_id", F.when(success, F.col("exec_id")),
                              "last_success")
-    series = placed.groupBy(*task, "last_success").agg(
+    series = placed.groupBy("task", "last_success").agg(
         F.min(F.when(failed, F.struct("exec_id", "start_date"))).alias("first"),
         F.count_if(failed).alias("failed_runs"),
         F.max(F.when(success, F.col("start_date"))).alias("recovered_at"))
     return series.filter(F.col("failed_runs") > 0).select(
-        *task, F.col("first.exec_id").alias("first_exec_id"), "failed_runs",
+        "task.*", F.col("first.exec_id").alias("first_exec_id"), "failed_runs",
         F.col("first.start_date").alias("started_at"), "recovered_at")
 
 

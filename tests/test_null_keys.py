@@ -30,10 +30,17 @@ def factory_rows(spark, rows):
         [(i, p, f, s, a, b, u, ms, None, None) for i, p, f, s, a, b, u, ms in rows], TABLE_SCHEMAS["factory_run"])
 
 
-def test_long_idle_window_of_a_factory_without_name(spark):
+@pytest.mark.parametrize("broadcast", ["32MB", "-1"])
+def test_long_idle_window_of_a_factory_without_name(spark, broadcast):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    for key in before:
+        spark.conf.set(key, broadcast)
     listing = factory_rows(spark, [(str(i), "p", None, "Succeeded", hours(h), hours(h + 0.5), hours(h + 0.5), 1)
                                    for i, h in enumerate((0, 5))])
-    assert [tuple(r) for r in runs.factory_idle_windows(listing).collect()] == [(None, hours(0.5), hours(5))]
+    found = [tuple(r) for r in runs.factory_idle_windows(listing).collect()]
+    for key, value in before.items():
+        spark.conf.set(key, value)
+    assert found == [(None, hours(0.5), hours(5))]
 
 
 def test_a_run_listed_twice_counts_in_its_newest_state(spark):
