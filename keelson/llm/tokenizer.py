@@ -8,19 +8,21 @@ sequences that the merges produce. Each merge changes it, in order: ``a b -> ab`
 * adds an arc ``ab`` wherever ``a`` may stand, leading to the state that ``b``
   led to at that time.
 
-States and arcs are not written out, as there is an arc for most pairs of tokens.
-Whether a token may follow another is worked out from the merges that made both
-when it is first asked, which takes space in proportion to the merges. A word has
-one accepted path, found from left to right by trying the longest token first and
-stepping back where none fits. Decoding emits the labels of the arcs.
+Arcs are not all written out, as there is one for most pairs of tokens. Whether a
+token may follow another is worked out from the merges that made both when it is first
+asked, and remembered. A word has one accepted path. The new words of many texts are
+taken through the automaton together, by tables (:mod:`keelson.llm.token_tables`); a
+very long word is taken alone, by trying the longest token first and stepping back where
+none fits. Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from keelson.llm.token_tables import LONGEST_WORD, WordTables
 from keelson.llm.words import text_slices
 
 #: Words whose tokens, and token pairs whose arcs, are remembered by a worker.
-REMEMBERED_WORDS = 80_000
+REMEMBERED_WORDS = 150_000
 REMEMBERED_ARCS = 120_000
+#: Words and chunks that are looked up, and encoded where new, at a time.
+CHUNKS_AT_ONCE = 200_000
 #: Characters beyond Latin letters, and separators on which Python splits but tokenizers don't.
 _NOT_PLAIN = re.compile("[^\0-\x1b\x20-\u024f]")
 
@@ -127,15 +132,6 @@ class Automaton:
         return [token for token, _ in path]
 
 
-def _remember(known: dict[str, bytes], key: str, value: bytes) -> bytes:
-    """Keep the ids of a word that isn't overly long, within a bounded memory."""
-    if len(key) <= 64:
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        known[key] = value
-    return value
-
-
 class TextEncoder:
     """Encode whole texts as a tokenizer file describes."""
 
@@ -157,39 +153,85 @@ class TextEncoder:
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
         self.bytes = {letter: b for b, letter in enumerate(self.letters)}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.tables = WordTables(model["vocab"], merges, self.automaton.suffix, self.bytes)
+        #: Whether a run of letters is one word, so that it need not be split.
+        self.keeps_letters = self.pattern.findall("aßéz") == ["aßéz"]
+        self.forget()
 
     def forget(self) -> None:
         """Free what was remembered, as a worker may stay idle after its task."""
-        for known in (self.words, self.chunks, self.automaton.arcs):
-            known.clear()
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of one word of a split text."""
-        found = self.words.get(word)
-        if found is None:
-            tokens = self.automaton.encode("".join(map(self.letters.__getitem__, word.encode())))
-            found = _remember(self.words, word, np.array(tokens, np.int32).tobytes())
-        return found
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Ids of lower-case Latin text without white space."""
-        return _remember(self.chunks, chunk, b"".join(map(self._encode_word, self.pattern.findall(chunk))))
-
-    def _encode_part(self, text: str) -> bytes:
-        if self.lowers and not _NOT_PLAIN.search(text):
-            known = self.chunks.get
-            return b"".join([known(c) or self._encode_chunk(c) for c in text.lower().split()])
-        # Leave normal forms and the classes of characters to the library.
-        words = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))
-        return b"".join([self._encode_word(bytes(map(self.bytes.__getitem__, w)).decode()) for w, _ in words])
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; a special token's text becomes that token."""
-        parts = self.parts.split(text) if self.parts and "<" in text else (text,)
-        return np.frombuffer(b"".join(
-            np.int32(self.special[p]).tobytes() if p in self.special else self._encode_part(p) for p in parts), np.int32)
+        self.words, self.chunks, self.old_words, self.old_chunks = {}, {}, {}, {}
+        self.automaton.arcs.clear()
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Encode words of split texts that are not remembered."""
+        new = {w: w.encode() for w in self._unknown(self.words, self.old_words, words)}
+        short = [w for w, raw in new.items() if len(raw) <= LONGEST_WORD]
+        if short:
+            self.words.update(zip(short, self.tables.encode([new[w] for w in short])))
+        for word, raw in new.items():
+            if self.words.get(word) is None:
+                tokens = self.automaton.encode("".join(map(self.letters.__getitem__, raw)))
+                self.words[word] = np.array(tokens, np.int32).tobytes()
+
+    def _learn_chunks(self, chunks: set[str]) -> None:
+        """Encode runs of lower-case Latin text without white space that are not remembered."""
+        new = self._unknown(self.chunks, self.old_chunks, chunks)
+        whole = {c for c in new if self.keeps_letters and c.isalpha()}
+        split = {c: self.pattern.findall(c) for c in new - whole}
+        self._learn_words(whole.union(*split.values()))
+        known = self.words.__getitem__
+        self.chunks.update(zip(whole, map(known, whole)))
+        self.chunks.update((c, b"".join(map(known, words))) for c, words in split.items())
+
+    @staticmethod
+    def _unknown(known: dict[str, bytes], old: dict[str, bytes], keys: set[str]) -> set[str]:
+        """Keys that are not remembered; those of the older memory are taken over."""
+        new = keys.difference(known)
+        kept = new.intersection(old)
+        known.update(zip(kept, map(old.__getitem__, kept)))
+        return new - kept
+
+    def _split(self, text: str) -> Iterator[tuple[bool, list[str]]]:
+        """Stretches of a text's chunks (true) or words (false); a special token stands alone."""
+        for part in self.parts.split(text) if self.parts and "<" in text else (text,):
+            if part in self.special:
+                yield False, [part]
+                continue
+            plain = self.lowers and not _NOT_PLAIN.search(part)
+            if plain:
+                pieces = part.lower().split()
+            else:  # leave normal forms and the classes of characters to the library
+                words = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))
+                pieces = [bytes(map(self.bytes.__getitem__, w)).decode() for w, _ in words]
+            for start in range(0, len(pieces), CHUNKS_AT_ONCE):
+                yield plain, pieces[start:start + CHUNKS_AT_ONCE]
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Token ids of each text; a special token's text becomes that token."""
+        found: list[list[bytes]] = []
+        held: list[tuple[list[bytes], bool, list[str]]] = []
+        size = 0
+        for text in texts:
+            found.append([])
+            for plain, pieces in self._split(text):
+                held.append((found[-1], plain, pieces))
+                size += len(pieces)
+                if size >= CHUNKS_AT_ONCE:
+                    self._look_up(held)
+                    held, size = [], 0
+        self._look_up(held)
+        return [np.frombuffer(b"".join(ids), np.int32) for ids in found]
+
+    def _look_up(self, held: list[tuple[list[bytes], bool, list[str]]]) -> None:
+        """Add the ids of each stretch to its text."""
+        if len(self.words) + len(self.chunks) > REMEMBERED_WORDS:  # what is not used again goes next time
+            self.old_words, self.old_chunks, self.words, self.chunks = self.words, self.chunks, {}, {}
+        self.words.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
+        self._learn_chunks(set(itertools.chain.from_iterable(p for _, plain, p in held if plain)))
+        self._learn_words(set(itertools.chain.from_iterable(p for _, plain, p in held if not plain)))
+        for ids, plain, pieces in held:
+            ids.append(b"".join(map((self.chunks if plain else self.words).__getitem__, pieces)))
 
 
 class TokenLabels:
@@ -226,7 +268,7 @@ def _encoding(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _shipped(TextEncoder, name)
         for batch in text_slices(batches, "text"):
-            ids = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
+            ids = encoder.encode(t or "" for t in batch.column("text").to_pylist())
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "ids"])
