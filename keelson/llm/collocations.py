@@ -5,11 +5,12 @@ to the longest phrase, padded with nulls where the piece ends. Only these window
 counted. A phrase occurs as often as windows begin with it, so a ROLLUP over the window's
 columns, last one first, gives the counts of all shorter phrases.
 
-Most windows would be unique, though few of them hold a frequent phrase. Words and pairs
-of adjacent words are therefore counted by hash first, and a window ends before the first
-word or pair that is rarer than a phrase must be: no phrase across it can be frequent. The
-frequent ones go to the tasks as a bitmap of fixed size, in which a rare one may pass by
-chance. That costs a longer window and changes no count.
+Most windows would be unique, though few of them hold a frequent phrase. So a first pass
+finds which hashes of one to four adjacent words are frequent, and a window ends where the
+phrase from its start stops being so: no longer phrase from there can be frequent either.
+The first pass moves two bytes for a hash, and counts them in arrays of fixed size. The
+frequent ones go to the tasks as a bitmap of fixed size. Hashes that share a place in either
+may let a rare phrase pass; that costs a longer window and changes no count.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from keelson.llm.words import mix, text_slices, word_hashes
 from keelson.sources.sinks import write_new_table
 
 LONGEST = 5
-#: Bits of the map of frequent words and pairs: 16 MB.
+#: Bits of the map of frequent phrases: 16 MB.
 MAP_BITS = 1 << 27
+#: Hashes have 32 bits. The first ten name a range, which is counted in one array; the next
+#: six are sent as the number of hashes with each value, the last 16 as they are.
+RANGES, _MIDDLES = 1 << 10, 1 << 6
 _BLOCK_BITS = 1 << 15
 #: Each language's phrases are ranked in so many parts before the best of all parts.
 RANKING_PARTS = 512
@@ -52,37 +56,86 @@ def _piece_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.nd
     return flat.filter(full).dictionary_encode(), text, joined
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of documents with their words, each word's text, whether the next word is in
-    the same piece, and hashes with the language of each word and of each pair."""
-    for batch in text_slices(batches, "text"):
-        words, text, joined = _piece_words(batch.column("text"))
-        if len(words):
-            own = mix(word_hashes(words.dictionary)[0][words.indices.to_numpy()] + batch.column("language").to_numpy().view(np.uint64)[text])
-            yield batch, words, text, joined, own, mix(own[:-1] * np.uint64(3) + own[1:])
+class _Slice:
+    """Words of some documents in a row, and the phrases of up to four words that they open."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.languages = batch.column("lang")
+        self.words, self.text, joined = _piece_words(batch.column("text"))
+        own = mix(word_hashes(self.words.dictionary)[0][self.words.indices.to_numpy()]
+                  + batch.column("language").to_numpy().view(np.uint64)[self.text])
+        #: For each length: the phrases' hashes, and which of them lie within one piece.
+        self.phrases = [(own, np.ones(len(own), bool))]
+        for lead in range(1, LONGEST - 1):
+            shorter, inside = self.phrases[-1]
+            self.phrases.append((mix(shorter[:-1] * np.uint64(3) + own[lead:]), inside[:-1] & joined[lead - 1:-1]))
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of pairs within pieces, by hash."""
-    for _, _, _, joined, own, pairs in _slices(batches):
-        found, n = np.unique(np.concatenate([own, pairs[joined[:-1]]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
+    for batch in text_slices(batches, "text"):
+        part = _Slice(batch)
+        if len(part.text):
+            yield part
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the phrases of each slice, packed by range."""
+    for part in _slices(batches):
+        keys = np.sort(np.concatenate([(h[inside] >> np.uint64(32)).astype(np.uint32) for h, inside in part.phrases]))
+        middles = np.searchsorted(keys, np.arange(RANGES * _MIDDLES + 1, dtype=np.uint64) << np.uint64(16))
+        sizes, low = np.diff(middles).astype(np.uint32).reshape(RANGES, _MIDDLES), (keys & np.uint32(0xFFFF)).astype(np.uint16)
+        full = np.flatnonzero(sizes.any(axis=1))
+        packed = [sizes[r].tobytes() + low[middles[r * _MIDDLES]:middles[(r + 1) * _MIDDLES]].tobytes() for r in full.tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(packed, pa.binary())], names=["range", "packed"])
+
+
+def _frequent_hashes(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hashes that occur ``least`` times or more; rows are sorted by range."""
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(_MIDDLES << 16, np.int64)
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts >= least) + current * len(counts))], names=["hash"])
+
+        for batch in batches:
+            ranges = batch.column("range").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(ranges)]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                if end > start:
+                    if ranges[start] != current:
+                        if current is not None:
+                            yield found()
+                        current = int(ranges[start])
+                        counts[:] = 0
+                    packed = batch.column("packed").slice(start, end - start).to_pylist()
+                    sizes = np.concatenate([np.frombuffer(p, np.uint32, _MIDDLES) for p in packed])
+                    low = np.concatenate([np.frombuffer(p, np.uint16, offset=4 * _MIDDLES) for p in packed])
+                    high = np.repeat(np.tile(np.arange(_MIDDLES) << 16, len(packed)), sizes)
+                    np.add.at(counts, high + low, 1)
+        if current is not None:
+            yield found()
+    return frequent
 
 
 def _windows(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def is_frequent(keys: np.ndarray) -> np.ndarray:
-        bit = keys % np.uint64(MAP_BITS)
+    def is_frequent(hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes >> np.uint64(32)) % np.uint64(MAP_BITS)
         bitmap = np.frombuffer(frequent.value, np.uint8)
         return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 != 0
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words, text, joined, own, pairs in _slices(batches):
-            follows, inside = joined[:-1] & is_frequent(pairs), is_frequent(own)
-            language, word = batch.column("lang").dictionary_encode(), words.indices.to_numpy()
-            columns = {"lang": pa.array(language.indices.to_numpy()[text]), "w1": pa.array(word, mask=~inside)}
+        for part in _slices(batches):
+            words, inside = part.words, is_frequent(part.phrases[0][0])
+            language, word = part.languages.dictionary_encode(), words.indices.to_numpy()
+            columns = {"lang": pa.array(language.indices.to_numpy()[part.text]), "w1": pa.array(word, mask=~inside)}
             for k in range(1, LONGEST):  # the word that leads by k
-                inside[:-k] &= follows[k - 1:]
-                inside[-k:] = False
+                if k < LONGEST - 1:
+                    hashes, joined = part.phrases[k]
+                    inside[:-k] &= joined & is_frequent(hashes)
+                    inside[-k:] = False
+                else:  # both phrases that are shorter by one word
+                    inside[:-1] &= inside[1:]
+                    inside[-1] = False
                 columns[_COLUMNS[k]] = pa.array(np.roll(word, -k), mask=~inside)
             found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             yield from pa.table(
@@ -92,8 +145,8 @@ def _windows(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def _bitmap(spark: SparkSession, frequent: DataFrame) -> Broadcast:
-    """Bitmap of the keys, sent to all tasks."""
-    bit = F.pmod(F.col("key"), F.lit(MAP_BITS))
+    """Bitmap of the hashes, sent to all tasks."""
+    bit = F.pmod(F.col("hash"), F.lit(MAP_BITS))
     blocks = frequent.groupBy(F.floor(bit / _BLOCK_BITS).alias("block")).agg(
         F.bitmap_construct_agg((bit % _BLOCK_BITS)).alias("bits"))
     whole = bytearray(MAP_BITS // 8)
@@ -109,7 +162,8 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, least: int, lang_col: st
     ``least`` times or more in a language; ``size`` 0 counts all words of the language."""
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), F.translate(text_col, _UPPER, _LOWER).alias("text"))
-    frequent = texts.mapInArrow(_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    frequent = texts.mapInArrow(_hashes, "range int, packed binary").repartition("range").sortWithinPartitions("range") \
+        .mapInArrow(_frequent_hashes(least), "hash long")
     windows = texts.mapInArrow(_windows(_bitmap(spark, frequent)), f"lang string, {' string, '.join(_COLUMNS)} string, n long")
     counted = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     # Of the columns, the last ones are summed over: their bits are set in the grouping id.
