@@ -41,6 +41,7 @@ MARGIN = 0.25
 #: group spreads over many tasks while its rows are copied few times.
 TILE_DOCUMENTS = 2048
 TILE_SHINGLES = 300_000
+TILE_SETS = 1024
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -252,7 +253,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         spark, full.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("set_key", "first"), "equal-sets")
     members = features.join(equal, "set_key", "left").select(
-        "doc_id", "n_shingles", "bands", "sketch", "set_key", F.coalesce("first", "doc_id").alias("first"))
+        "doc_id", "n_shingles", "bands", "sketch", "set_key",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("first"))
     single = members.where("doc_id = first and set_key is not null")
 
     # Band keys held by several documents, with the number of tiles of each.
@@ -269,7 +271,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     # Exact comparison within each group.
     sizes = groups.join(single.select(F.col("doc_id").alias("node"), "n_shingles"), "node") \
-        .groupBy("component").agg(F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES),
+        .groupBy("component").agg(F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS),
                                       F.ceil(F.sqrt(F.count("*")) / 3)).alias("tiles"))
     sized = write_new_table(spark, sizes, "similar-group-sizes")
     inside = groups.join(sized, "component").select(F.col("node").alias("doc_id"), "component", "tiles")

@@ -80,6 +80,22 @@ def _values(run: str) -> list[tuple[int, int]]:
     return values
 
 
+def _copies(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of each place of the values, overlapping ones too, in one pass.
+
+    Values consist of the characters of a run and are at least ``_LEAST`` long, so the
+    first characters from each place in a run tell which values may stand there.
+    """
+    heads: dict[str, list[str]] = {}
+    for value in values:
+        heads.setdefault(value[:_LEAST], []).append(value)
+    for run in _LONG.finditer(text) if heads else ():
+        for start in range(run.start(), run.end() - _LEAST + 1):
+            for value in heads.get(text[start:start + _LEAST], ()):
+                if text.startswith(value, start):
+                    yield start, start + len(value)
+
+
 def find_secrets(text: str, identifiers: Sequence[str] = IDENTIFIERS) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of each secret, by start and kind; ends are exclusive.
 
@@ -112,8 +128,7 @@ def find_secrets(text: str, identifiers: Sequence[str] = IDENTIFIERS) -> list[tu
         if not found and match.span() not in values and novel(*match.span()):
             found = [match.span()]
         random.update(text[s:e] for s, e in found)
-    copies = [m.span() for value in random for m in re.finditer(re.escape(value), text)]
-    for start, end in sorted(copies, key=lambda c: (c[0], -c[1])):
+    for start, end in sorted(_copies(text, random), key=lambda c: (c[0], -c[1])):
         if 1 not in taken[start:end]:
             taken[start:end] = b"\1" * (end - start)
             spans.append((start, end, "novel"))
