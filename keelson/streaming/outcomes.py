@@ -1,13 +1,14 @@
 """Deciding job outcomes from a stream of status polls.
 
-Polls arrive in any order. Each job's polls are buffered in Spark state
-(``applyInPandasWithState``, keyed by job) only while they can still count:
-a poll later than deadline + grace never counts and is not kept. The job is
+Polls arrive in any order. Each job's polls are kept in typed Spark state
+(``transformWithState``, keyed by job), one entry each, only while they can still count:
+a poll later than deadline + grace never counts and is not kept. A timer wakes the job.
+It is
 decided once the event-time watermark (greatest polled_at seen minus the
 allowed lateness) has passed its deciding time: the polled_at of its first
 counted terminal poll, or deadline + grace when it times out. Polls older
-than the watermark are dropped by Spark. The decision is emitted once; a small
-"done" marker stays for good, so no later poll can emit the job again.
+than the watermark are dropped by Spark. The decision is emitted once; a marker of a few
+bytes stays for good, so no later poll can emit the job again.
 
 Spark drops events at the watermark itself and wakes a job only when the
 watermark is past its time. Spark's watermark is therefore set one millisecond
@@ -20,24 +21,21 @@ the watermark has passed.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from keelson.functions.status import with_job_status
 from keelson.plans.runs import TIMED_OUT, _minutes
 from keelson.session import new_table_path
 from keelson.sources.tables import stream_table
 
-_STATE_SCHEMA = "trig LONG, done BOOLEAN, polls STRING"
 _OUT_SCHEMA = ("job_id STRING, status STRING, start_us LONG, end_us LONG, "
                "failure_reason STRING")
-_EMPTY = pd.DataFrame({"job_id": pd.Series(dtype=object), "status": pd.Series(dtype=object),
-                       "start_us": pd.Series(dtype="Int64"), "end_us": pd.Series(dtype="Int64"),
-                       "failure_reason": pd.Series(dtype=object)})
+#: Keeps typed state with timers; Spark's default store cannot.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _poll_events(polls: DataFrame) -> DataFrame:
@@ -59,65 +57,65 @@ def _poll_events(polls: DataFrame) -> DataFrame:
         F.coalesce(s["is_terminal"], F.lit(False)).alias("is_terminal"))
 
 
-def _decider(timeout_us: int, grace_us: int):
-    def decide(key, batches, state):
-        job_id = key[0]
-        wm_us = (state.getCurrentWatermarkMs() + 1) * 1000
-        if state.exists:
-            trig, done, text = state.get
-            polls = json.loads(text)
-        else:
-            trig, done, polls = None, False, []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                low = int(pdf["trig_us"].min())
-                trig = low if trig is None else min(trig, low)
-                if not done:
-                    polls.extend(
-                        [int(r.polled_us), int(r.poll_id), bool(r.ok),
-                         None if pd.isna(r.status) else r.status,
-                         None if pd.isna(r.start_us) else int(r.start_us),
-                         None if pd.isna(r.end_us) else int(r.end_us),
-                         None if pd.isna(r.failure_reason) else r.failure_reason,
-                         bool(r.is_terminal)]
-                        for r in pdf.itertuples(index=False))
-        deadline = trig + timeout_us
-        closes = deadline + grace_us
-
-        if done:
-            state.update((trig, True, "[]"))
-            yield _EMPTY
-            return
+class OutcomeDecider(StatefulProcessor):
+    """Decides one job's outcome from its polls; times are in microseconds."""
+
+    def __init__(self, timeout_us: int, grace_us: int):
+        self.timeout_us, self.grace_us = timeout_us, grace_us
 
-        # Keep one copy per poll id, and only polls that can still count.
-        by_id = {p[1]: p for p in polls if p[0] <= closes}
-        ordered = sorted(by_id.values(), key=lambda p: (p[0], p[1]))
-        counted = []
-        for p in ordered:
-            counted.append(p)
-            if p[0] >= deadline:
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.job = handle.getValueState("job", "triggered_us LONG, decided BOOLEAN")
+        self.polls = handle.getMapState("polls", "polled_us LONG, poll_id LONG", (
+            "ok BOOLEAN, status STRING, start_us LONG, end_us LONG, failure_reason STRING, terminal BOOLEAN"))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        triggered, decided = self.job.get() if self.job.exists() else (None, False)
+        if decided:
+            return
+        new = {}
+        for r in rows:
+            triggered = r.trig_us if triggered is None else min(triggered, r.trig_us)
+            new[r.polled_us, r.poll_id] = (r.ok, r.status, r.start_us, r.end_us, r.failure_reason, r.is_terminal)
+        self.job.update((triggered, False))
+        for poll, values in new.items():
+            if poll[0] <= triggered + self.timeout_us + self.grace_us:
+                self.polls.updateValue(poll, values)
+        yield from self._decide(key, triggered, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        triggered, decided = self.job.get()
+        if not decided:
+            yield from self._decide(key, triggered, timerValues)
+
+    def _decide(self, key, triggered: int, timerValues) -> Iterator[Row]:
+        """The outcome if its time has come; otherwise set a timer for it."""
+        watermark = timerValues.getCurrentWatermarkInMs()
+        passed = (watermark + 1) * 1000
+        deadline = triggered + self.timeout_us
+        closes = deadline + self.grace_us
+        ended = seen = None
+        for (polled, _), values in sorted(self.polls.iterator(), key=lambda poll: tuple(poll[0])):
+            if polled > closes:
+                break
+            if values[0]:
+                seen = values
+                if values[5]:
+                    ended = polled
+                    break
+            if polled >= deadline:
                 break  # the first poll at or after the deadline is the last that counts
-        good = [p for p in counted if p[2]]
-        first_end = next((p for p in good if p[7]), None)
-        if first_end is not None and first_end[0] <= wm_us:
-            pick, status = first_end, first_end[3]
-        elif first_end is None and closes <= wm_us:
-            pick = good[-1] if good else None
-            status = TIMED_OUT
-        else:
-            state.update((trig, False, json.dumps(ordered)))
-            wake_us = first_end[0] if first_end is not None else closes
-            state.setTimeoutTimestamp(max(-(-wake_us // 1000) - 2, state.getCurrentWatermarkMs()))
-            yield _EMPTY
+        due = closes if ended is None else ended
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        if due > passed:
+            self.handle.registerTimer(max(-(-due // 1000) - 2, watermark))
             return
-        state.update((trig, True, "[]"))
-        yield pd.DataFrame({"job_id": [job_id], "status": [status],
-                            "start_us": pd.array([pick[4] if pick else None], dtype="Int64"),
-                            "end_us": pd.array([pick[5] if pick else None], dtype="Int64"),
-                            "failure_reason": [pick[6] if pick else None]})
-    return decide
+        self.job.update((triggered, True))
+        self.polls.clear()
+        _, status, start, end, reason, _ = seen or (None,) * 6
+        yield Row(job_id=key[0], status=TIMED_OUT if ended is None else status, start_us=start, end_us=end,
+                  failure_reason=reason)
 
 
 def outcome_stream(polls: DataFrame, timeout="60 minutes", grace="1 minute",
@@ -129,9 +127,8 @@ def outcome_stream(polls: DataFrame, timeout="60 minutes", grace="1 minute",
         return int(d.total_seconds() * 1_000_000)
 
     events = _poll_events(polls).withWatermark("polled_at", f"{us(late) // 1000 + 1} milliseconds")
-    decided = events.groupBy("job_id").applyInPandasWithState(
-        _decider(us(t), us(g)), _OUT_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    decided = events.groupBy("job_id").transformWithState(
+        OutcomeDecider(us(t), us(g)), _OUT_SCHEMA, "Append", "EventTime")
     return decided.select("job_id", "status",
                           F.timestamp_micros("start_us").alias("start_time"),
                           F.timestamp_micros("end_us").alias("end_time"),
@@ -141,7 +138,13 @@ def outcome_stream(polls: DataFrame, timeout="60 minutes", grace="1 minute",
 def _run_to_sink(df: DataFrame, state_dir: str, trigger, out: str) -> None:
     writer = (df.writeStream.outputMode("append").format("parquet").option("path", out)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    conf, key = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, _STATE_STORE)
+    try:
+        query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:  # the query has its own copy of the settings; other streams keep theirs
+        conf.set(key, before)
     if not trigger or "availableNow" in trigger or "once" in trigger:
         query.awaitTermination()
 
