@@ -19,7 +19,7 @@ from keelson.operators.filters import is_blank
 from keelson.session import new_table_path
 from keelson.sources import responses as R
 from keelson.sources.tables import stream_table
-from keelson.streaming.versions import VersionedTable, read_if_written, upsert_batch
+from keelson.streaming.versions import BucketedTable, VersionedTable, read_if_written
 
 
 def _run(writer, trigger: dict | None):
@@ -47,11 +47,11 @@ def latest_exec_updates(execs: DataFrame) -> DataFrame:
     return best.select(*[F.col("b").getField(c).alias(c) for c in EXEC_COLUMNS])
 
 
-def _upsert_stream(updates: DataFrame, keys: list[str], state_dir: str, trigger) -> VersionedTable:
-    table = VersionedTable(updates.sparkSession, f"{state_dir}/table")
+def _upsert_stream(updates: DataFrame, keys: list[str], state_dir: str, trigger) -> BucketedTable:
+    table = BucketedTable(updates.sparkSession, f"{state_dir}/table", keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, batch, keys, batch_id)
+        table.upsert(batch, batch_id)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
@@ -59,7 +59,7 @@ def _upsert_stream(updates: DataFrame, keys: list[str], state_dir: str, trigger)
     return table
 
 
-def _current(table: VersionedTable, updates: DataFrame) -> DataFrame:
+def _current(table: BucketedTable, updates: DataFrame) -> DataFrame:
     """The table's rows; none when nothing has been written yet."""
     rows = table.current()
     return table.spark.createDataFrame([], updates.schema) if rows is None else rows

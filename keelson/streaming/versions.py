@@ -1,9 +1,9 @@
 """Versioned Parquet tables for streaming jobs that update rows in place.
 
-Plain Parquet cannot update a row, so a streaming job that keeps "the current
-row per key" writes a new version of its table for each micro-batch and
-appends ``(version, path)`` to a small log; readers take the newest logged
-version. Version folders get a unique suffix, so a micro-batch replayed after
+Plain Parquet cannot update a row, so a streaming job writes a new version of its
+table for each micro-batch and appends ``(version, path)`` to a small log; readers take
+the newest logged version. A table of one current row per key is cut into buckets, which
+have versions of their own, so that a small batch rewrites little. Version folders get a unique suffix, so a micro-batch replayed after
 a failure writes a fresh folder instead of touching one that may be half
 written, and the log's newest entry for that batch wins.
 """
@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators.lookups import join_null_safe
 from keelson.session import utc_now
 
 
@@ -61,22 +62,65 @@ class VersionedTable:
         return path
 
 
-def upsert_batch(table: VersionedTable, batch: DataFrame, keys: list[str], version: int) -> None:
-    """New version of ``table``: rows of ``batch`` replace rows with equal keys.
+class BucketedTable:
+    """A table of one row per key at ``path``, cut into a fixed number of buckets.
 
-    The micro-batch is first written once to ``_batches`` and read back, so
-    the (possibly stateful) plan behind it runs exactly once per attempt.
+    A batch of updates rewrites only the buckets that its keys fall into. ``_buckets``
+    logs each bucket's folders; the newest entry is its current one. Folders that this
+    object wrote are removed once two later versions have replaced them, so a
+    reader has the time of one batch to finish; those of earlier runs stay.
     """
-    spark = table.spark
-    staged = f"{table.path}/_batches/{version:012d}-{uuid.uuid4().hex[:12]}"
-    batch.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    if rows.isEmpty():
-        return
-    current = table.current()
-    if current is None:
-        new = rows
-    else:
-        kept = current.join(rows.select(*keys), keys, "left_anti").select(*current.columns)
-        new = kept.unionByName(rows)
-    table.commit(new, version)
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), keys, buckets
+        self.log = f"{self.path}/_buckets"
+        self._written: dict[int, list[str]] = {}
+
+    def folders(self) -> dict[int, str]:
+        """Current folder of each bucket that has rows."""
+        log = read_if_written(self.spark, self.log)
+        if log is None:
+            return {}
+        newest = log.groupBy("bucket").agg(F.max(F.struct("version", "committed_at", "path", "buckets")).alias("newest"))
+        found = newest.select("bucket", "newest.*").collect()
+        self.buckets = found[0]["buckets"]  # as the table was first written
+        return {r["bucket"]: r["path"] for r in found}
+
+    def current(self) -> DataFrame | None:
+        """All rows, or None when nothing has been written yet."""
+        folders = self.folders()
+        return self.spark.read.parquet(*folders.values()) if folders else None
+
+    def upsert(self, batch: DataFrame, version: int) -> None:
+        """Rows of ``batch`` replace rows with equal keys (NULL equals NULL).
+
+        The batch is first written once and read back, so the (possibly stateful)
+        plan behind it runs exactly once per attempt. All of its buckets change at
+        once, when their log entry is written.
+        """
+        folders = self.folders()
+        target = f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:12]}"
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        batch.withColumn("__bucket", bucket).write.mode("errorifexists").parquet(f"{target}/_batch")
+        rows = self.spark.read.parquet(f"{target}/_batch")
+        touched = [r[0] for r in rows.select("__bucket").distinct().collect()]
+        if touched:
+            new, old = rows, [folders[b] for b in touched if b in folders]
+            if old:
+                kept = join_null_safe(self.spark.read.parquet(*old), rows.select(*self.keys), self.keys, "left_anti")
+                new = kept.withColumn("__bucket", bucket).unionByName(rows)
+            new.repartition("__bucket").write.mode("errorifexists").partitionBy("__bucket").parquet(f"{target}/rows")
+            entries = [(version, b, f"{target}/rows/__bucket={b}", self.buckets, utc_now()) for b in touched]
+            self.spark.createDataFrame(entries, "version LONG, bucket INT, path STRING, buckets INT, committed_at TIMESTAMP") \
+                .coalesce(1).write.mode("append").parquet(self.log)
+            for _, b, path, *_ in entries:
+                self._written.setdefault(b, []).append(path)
+        self._remove(f"{target}/_batch")
+        for written in self._written.values():
+            while len(written) > 2:
+                self._remove(written.pop(0))
+
+    def _remove(self, folder: str) -> None:
+        """Remove a folder that this object wrote."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from keelson.plans import responses, runs, sync, tasks
 from keelson.operators.latest import latest_by
 from keelson.sources.tables import TABLE_SCHEMAS
+from keelson.streaming.versions import BucketedTable
 from keelson.streaming import outcomes, status
 from keelson.streaming import sync as stream_sync
 from tests.oracle import rows_of_spark
@@ -234,3 +235,27 @@ def test_outcomes_at_the_watermark_and_of_jobs_polled_for_days(spark, scratch_di
                                                max_files_per_trigger=1)
     assert sorted((r.job_id, r.status) for r in got.collect()) == [
         ("ends", "Failed"), ("long", "Completed"), ("silent", "TimedOut")]
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "k LONG, v STRING")
+
+    table = BucketedTable(spark, f"{scratch_dir}/table", ["k"], buckets=8)
+    assert table.current() is None
+    table.upsert(rows(*((i, "old") for i in range(100)), (None, "old")), 0)
+    before = table.folders()
+    table.upsert(rows((3, "new")), 1)
+    changed = [b for b, path in table.folders().items() if before[b] != path]
+    assert len(before) == 8 and len(changed) == 1
+    table.upsert(rows((None, "new"), (100, "new")), 2)
+    table.upsert(rows(), 3)
+    again = BucketedTable(spark, f"{scratch_dir}/table", ["k"], buckets=5)  # keeps its 8 buckets
+    again.upsert(rows((3, "last")), 4)
+    assert {r.k: r.v for r in again.current().collect()} == {i: "old" for i in range(100)} | {3: "last", 100: "new", None: "new"}
+    assert again.current().count() == 102
+    first = again.folders()[changed[0]]
+    for version in (5, 6):
+        again.upsert(rows((3, "last")), version)
+    # Replaced folders of the same run go in time; those of another run stay.
+    assert not os.path.exists(first) and os.path.exists(before[changed[0]])
