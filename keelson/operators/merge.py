@@ -7,10 +7,11 @@ are never physically removed.
 
 Plan shape: one full outer sort-merge join on the merge key. The source is
 hash-partitioned on the key once, then made distinct and counted per key;
-both reuse that partitioning, so they add no shuffle. The target is
-shuffled once. Rows with a NULL key never match and bypass the join. The check for keys matching more than once compares those
-per-key counts row by row after the join, and one projection then writes
-every column for the three cases (matched, target only, source only).
+both reuse that partitioning, so they add no shuffle. The target is shuffled
+once, or not at all if it is stored in buckets by its keys. Each table is scanned
+once. The check for keys matching more than once compares those per-key counts
+row by row after the join, and one projection then writes every column for the
+three cases (matched, target only, source only).
 
 Column roles, worked out from the target schema:
 
@@ -111,62 +112,61 @@ def _ts(value) -> Column:
     raise TypeError("load_ts must be a datetime, an ISO string or a Column")
 
 
-def _prepare(source: DataFrame, target: DataFrame, spec: MergeSpec, key_collation):
+def _stand_in(key: Column, data_type: str, row: list[Column]) -> Column:
+    """``key``, or where it is NULL a value that spreads such rows over all tasks."""
+    spread = {"string": F.xxhash64(*row).cast("string"), "bigint": F.xxhash64(*row), "int": F.hash(*row)}
+    return F.coalesce(key, spread[data_type]) if data_type in spread else key
+
+
+def _prepare(source: DataFrame, target: DataFrame, spec: MergeSpec, key_collation, target_buckets=None):
     """Full outer join of target and de-duplicated source on the merge key,
     with the guard against keys that match more than once.
 
-    Rows with a NULL key part never match, so they bypass the join: NULL-key
-    source rows become inserts and NULL-key target rows target-only rows.
-    Otherwise every such row would hash to one join partition, and a full
-    outer join cannot be split by adaptive skew handling.
+    Rows with a NULL key part never match. They are joined under a stand-in for the
+    missing part, so that they do not meet in one task, and kept from matching by a
+    condition. A target stored in buckets joins on its own key columns, as it lies.
     """
-    nk = len(spec.keys)
-    src = source.select(*[col(c) for c in spec.keys + spec.payload])
-    src = src.select(*[col(c).alias(_SRC.format(c)) for c in src.columns],
-                     *[_norm(col(k), key_collation).alias(_SMK.format(i))
-                       for i, k in enumerate(spec.keys)])
-    smk = [F.col(_SMK.format(i)) for i in range(nk)]
-    src_has_key = F.lit(True)
-    for c in smk:
-        src_has_key = src_has_key & c.isNotNull()
+    def prepared(rows: DataFrame, columns, name: str, key_name: str, spread: bool) -> tuple[DataFrame, list[str]]:
+        keys = [_norm(col(k), key_collation) for k in spec.keys]
+        has_key = F.lit(True)
+        for k in keys:
+            has_key = has_key & k.isNotNull()
+        if spread:
+            types = dict(rows.select(*[k.alias(str(i)) for i, k in enumerate(keys)]).dtypes)
+            hashable = [col(f.name) for f in rows.schema if f.name in columns and "map<" not in f.dataType.simpleString()]
+            keys = [_stand_in(k, types[str(i)], hashable) for i, k in enumerate(keys)]
+        names = [key_name.format(i) for i in range(len(keys))]
+        return rows.select(*[col(c).alias(name.format(c)) for c in columns],
+                           *[k.alias(n) for k, n in zip(keys, names)], has_key.alias(key_name.format("_full"))), names
+
+    src, smk = prepared(source, spec.keys + spec.payload, _SRC, _SMK, True)
     # One shuffle on the key: the distinct (exact repeated rows count once),
     # the count of source rows per key and the join all reuse it.
-    keyed_src = src.filter(src_has_key).repartition(*smk).distinct()
-    keyed_src = keyed_src.withColumn(_SN, F.count(F.lit(1)).over(Window.partitionBy(*smk)))
-    keyed_src = keyed_src.withColumn(_HIT, F.lit(True))
-    # NULL-key source rows: de-duplicated by all columns, which spreads them.
-    null_src = src.filter(~src_has_key).distinct().withColumn(_HIT, F.lit(True))
-
-    tgt = target.select(*[col(c) for c in spec.target_columns],
-                        *[_norm(col(k), key_collation).alias(_MK.format(i))
-                          for i, k in enumerate(spec.keys)],
-                        F.lit(True).alias(_THIT))
-    mk = [F.col(_MK.format(i)) for i in range(nk)]
-    tgt_has_key = F.lit(True)
-    for c in mk:
-        tgt_has_key = tgt_has_key & c.isNotNull()
-    keyed_tgt = tgt.filter(tgt_has_key)
-    null_tgt = tgt.filter(~tgt_has_key)
+    src = (src.repartition(target_buckets, *smk) if target_buckets else src.repartition(*smk)).distinct()
+    keyed = F.when(F.col(_SMK.format("_full")), 1)
+    src = src.withColumn(_SN, F.count(keyed).over(Window.partitionBy(*smk))).withColumn(_HIT, F.lit(True))
+
+    tgt, mk = prepared(target, spec.target_columns, "{}", _MK, target_buckets is None)
+    tgt = tgt.withColumn(_THIT, F.lit(True))
     if key_collation is not None:
-        keyed_tgt = keyed_tgt.withColumn(_TM, F.count(F.lit(1)).over(Window.partitionBy(*mk)))
-    on = [keyed_tgt[_MK.format(i)] == keyed_src[_SMK.format(i)] for i in range(nk)]
-    joined = keyed_tgt.join(keyed_src, on, "full_outer")
+        tgt = tgt.withColumn(_TM, F.count(F.when(F.col(_MK.format("_full")), 1)).over(Window.partitionBy(*mk)))
+    on = F.col(_MK.format("_full")) & F.col(_SMK.format("_full"))
+    for t, s in zip(mk, smk):
+        on = on & (F.col(t) == F.col(s))
+    joined = tgt.join(src, on, "full_outer")
     both = F.col(_HIT).isNotNull() & F.col(_THIT).isNotNull()
     twice = both & (F.col(_SN) > 1)
     if key_collation is not None:
         twice = twice | (both & (F.col(_TM) > 1))
     key_text = F.concat_ws(", ", *[F.coalesce(col(k).cast("string"), F.lit("NULL"))
                                    for k in spec.keys])
-    joined = fail_when(joined, twice,
-                       F.concat(F.lit("merge key matched more than once: "), key_text))
-    return (joined.unionByName(null_tgt, allowMissingColumns=True)
-            .unionByName(null_src, allowMissingColumns=True))
+    return fail_when(joined, twice, F.concat(F.lit("merge key matched more than once: "), key_text))
 
 
 def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=None,
                    added_col=None, deleted_col=None, modified_col="__ModifiedDate",
                    load_ts=None, stamps: str = "always", key_collation: str | None = None,
-                   keep_cols=()) -> DataFrame:
+                   keep_cols=(), target_buckets: int | None = None) -> DataFrame:
     """New state of ``target`` after applying the full snapshot ``source``.
 
     stamps="always" (the classic behaviour): matched rows take the source
@@ -186,14 +186,19 @@ def merge_snapshot(source: DataFrame, target: DataFrame, keys, *, status_col=Non
     ``key_collation="UTF8_LCASE_RTRIM"``, ignoring case and trailing spaces.
     The job fails when a target row is matched by two distinct source rows
     (or, under a collation, a source row matches two target rows).
+
+    ``target_buckets`` says that the target is a table stored in so many buckets by
+    its keys. It is then read as it lies, and only the source is shuffled.
     """
     if stamps not in ("always", "on_change"):
         raise ValueError("stamps must be 'always' or 'on_change'")
     if load_ts is None:
         raise ValueError("load_ts is required")
+    if target_buckets and key_collation:
+        raise ValueError("a target stored by its keys can only be matched on exact keys")
     spec = merge_spec(source, target, keys, status_col=status_col, added_col=added_col,
                       deleted_col=deleted_col, modified_col=modified_col, keep_cols=keep_cols)
-    joined = _prepare(source, target, spec, key_collation)
+    joined = _prepare(source, target, spec, key_collation, target_buckets)
     T = _ts(load_ts)
     hit = F.col(_HIT).isNotNull()
     is_target = F.col(_THIT).isNotNull()

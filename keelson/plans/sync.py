@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelson.functions.names import col
 from keelson.operators.merge import STATUS_OK, merge_action_counts, merge_preview, merge_snapshot
 from keelson.session import new_table_path, utc_now
-from keelson.sources.sinks import write_new_table
+from keelson.sources.sinks import bucket_count, write_keyed_table, write_new_table
 from keelson.sources.tables import scan_table
 
 KEYS = ("account_no",)
@@ -48,11 +48,12 @@ def _latest(stage: DataFrame, load_ts):
 
 
 def snapshot_merge(stage: DataFrame, master: DataFrame, load_ts=None, *,
-                   stamps: str = "always", key_collation: str | None = None) -> DataFrame:
+                   stamps: str = "always", key_collation: str | None = None,
+                   master_buckets: int | None = None) -> DataFrame:
     """Apply the latest extract to the master as a full snapshot."""
     source, ts = _latest(stage, load_ts)
     return merge_snapshot(source, master, KEYS, load_ts=ts, stamps=stamps,
-                          key_collation=key_collation, **AUDIT)
+                          key_collation=key_collation, target_buckets=master_buckets, **AUDIT)
 
 
 def snapshot_upsert_only(stage: DataFrame, master: DataFrame, load_ts=None) -> DataFrame:
@@ -178,6 +179,22 @@ def snapshot_merge_job(spark: SparkSession, tables_root: str, load_ts=None,
                            output_path)
 
 
+def keyed_snapshot_merge_job(spark: SparkSession, tables_root: str, output_table: str,
+                             master_table: str | None = None, load_ts=None, buckets: int = 64) -> DataFrame:
+    """As :func:`snapshot_merge_job`, with the master kept in the catalog, in buckets by key.
+
+    Each load reads the table that the last one wrote and writes a new one, and shuffles
+    nothing of the master but the new state on its way into buckets. Without ``master_table``
+    the first load starts from the Parquet master and deals it into ``buckets``.
+    """
+    stage, master = _tables(spark, tables_root)
+    stored_in = None
+    if master_table:
+        master, stored_in = spark.table(master_table), bucket_count(spark, master_table)
+    merged = snapshot_merge(stage, master, load_ts, master_buckets=stored_in)
+    return write_keyed_table(merged, output_table, list(KEYS), stored_in or buckets)
+
+
 def snapshot_merge_on_change_job(spark: SparkSession, tables_root: str, load_ts=None,
                                  output_path: str | None = None) -> DataFrame:
     """As :func:`snapshot_merge_job`, stamping only rows that really change."""

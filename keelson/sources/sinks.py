@@ -32,6 +32,24 @@ def write_new_table(spark: SparkSession, df: DataFrame, job: str,
     return spark.read.parquet(target)
 
 
+def write_keyed_table(df: DataFrame, table: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` as a new catalog table in ``buckets`` files, dealt and sorted by its keys.
+
+    Joins on exactly these keys read it without a shuffle. Raises if the table exists.
+    """
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """Number of buckets that a table of the catalog is stored in."""
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", args={"table": table})
+    found = described.where("col_name = 'Num Buckets'").first()
+    if found is None:
+        raise ValueError(f"table {table} is not stored in buckets")
+    return int(found["data_type"])
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to an exception or alert table."""
     df.write.mode("append").format(fmt).save(path)

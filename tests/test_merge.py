@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators.merge import merge_preview, merge_snapshot
 from keelson.plans import reference_sql, replay, sync
-from keelson.sources.sinks import write_table
-from tests.oracle import assert_same
+from keelson.sources.sinks import bucket_count, write_table
+from keelson.sources.tables import scan_table
+from tests.oracle import assert_same, rows_of_spark
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 1, 15)
@@ -203,6 +205,30 @@ def test_collated_keys_match_ignoring_case_and_trailing_spaces(spark):
                        key_collation="UTF8_LCASE_RTRIM").collect()
 
 
+def test_many_rows_without_a_key_match_nothing(spark):
+    source = spark.createDataFrame([(None, f"v{i}") for i in range(200)] + [("k", "new")], "id STRING, v STRING")
+    target = spark.createDataFrame([(None, f"v{i}", "OK", T0, None, T1) for i in range(200)] + [("k", "old", "OK", T0, None, T1)],
+                                   TGT_SCHEMA.replace("id INT", "id STRING"))
+    merged = merge_snapshot(source, target, ["id"], load_ts=T, **AUDIT)
+    assert merged.count() == 401 and merged.where("id is null and Status = 'Deleted'").count() == 200
+    assert [r.v for r in merged.where("id = 'k'").collect()] == ["new"]
+
+
+def test_master_stored_by_key_is_not_shuffled_again(spark, sf0001):
+    name = f"master_{uuid.uuid4().hex}"
+    first = sync.keyed_snapshot_merge_job(spark, sf0001, f"{name}_1", buckets=8)
+    stage, master = (scan_table(spark, sf0001, t) for t in ("account_stage", "account_master"))
+    assert rows_of_spark(first) == rows_of_spark(sync.snapshot_merge(stage, master))
+    merged = sync.snapshot_merge(stage, first, T, master_buckets=8)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    second = sync.keyed_snapshot_merge_job(spark, sf0001, f"{name}_2", f"{name}_1", load_ts=T)
+    assert bucket_count(spark, f"{name}_2") == 8
+    assert rows_of_spark(second) == rows_of_spark(sync.snapshot_merge(stage, spark.createDataFrame(first.collect(), first.schema), T))
+    with pytest.raises(Exception, match="already exists"):
+        sync.keyed_snapshot_merge_job(spark, sf0001, f"{name}_2", f"{name}_1")
+
+
 def test_write_refuses_existing_path(spark, worked, scratch_dir):
     source, target = worked
     path = os.path.join(scratch_dir, "merged")
