@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from keelson.plans import drift, history, inventory, model, replay, responses, runs, sync, tasks
+from keelson.plans import accounts, drift, history, inventory, model, replay, responses, runs, sync, tasks
 from keelson.streaming import outcomes, status
 from keelson.streaming import sync as stream_sync
 
-_MODULES = (sync, replay, tasks, history, model, responses, drift, runs, inventory, status, outcomes,
+_MODULES = (sync, accounts, replay, tasks, history, model, responses, drift, runs, inventory, status, outcomes,
             stream_sync)
 
 JOBS = {name[:-len("_job")]: getattr(module, name)

@@ -20,7 +20,7 @@ from keelson.functions.status import with_error_fields, with_job_status
 from keelson.operators.filters import filter_lookback, text_equals_ci
 from keelson.operators.guards import fail_when
 from keelson.operators.latest import latest_by, top_k
-from keelson.operators.series import with_max_before
+from keelson.operators.series import with_max_before, with_sums_before
 from keelson.sources.sinks import write_new_table
 from keelson.sources.tables import scan_table
 
@@ -248,6 +248,37 @@ def factory_idle_windows(factory_run: DataFrame) -> DataFrame:
         "factory.factory_name", "idle_from", F.col("run_start").alias("idle_to"))
 
 
+def factory_peak_load(factory_run: DataFrame) -> DataFrame:
+    """How many runs each factory has at once on each UTC day, and on average.
+
+    A run counts from its start to just before its end, or its last update if it has
+    none, on every day that it touches. ``peak_from`` is the first moment of the day
+    with the peak: midnight if it lasts from the day before.
+
+    Starts and ends at the same moment are added up first. The runs active at a
+    moment are then counted over stretches of a minute, so that a busy factory's day
+    is spread over many tasks.
+    """
+    day_us = 86_400_000_000
+    until = F.unix_micros(F.coalesce("run_end", "last_updated")).alias("until")
+    runs = upsert_runs(None, factory_run).select(
+        F.struct("factory_name").alias("factory"), F.unix_micros("run_start").alias("since"), until).where("until > since")
+    days = F.sequence(F.floor(F.col("since") / day_us), F.floor((F.col("until") - 1) / day_us))
+    daily = runs.select("factory", "since", "until", F.explode(days).alias("day"))
+    since = F.greatest(F.col("since") - F.col("day") * day_us, F.lit(0))
+    until = F.least(F.col("until") - F.col("day") * day_us, F.lit(day_us))
+    changes = daily.select("factory", "day", F.inline(F.array(
+        F.struct(since.alias("at"), F.lit(1).alias("change")), F.struct(until.alias("at"), F.lit(-1).alias("change"))))) \
+        .groupBy("factory", "day", "at").agg(F.sum("change").alias("change")) \
+        .withColumn("minute", F.floor(F.col("at") / 60_000_000))
+    active = with_sums_before(changes, ["factory", "day"], "minute", "at", {"before": F.col("change")})
+    peak = F.max(F.struct((F.col("before") + F.col("change")).alias("runs"), (-F.col("at")).alias("order")))
+    return active.groupBy("factory", "day").agg(peak.alias("peak"), F.sum(-F.col("change") * F.col("at")).alias("busy")).select(
+        "factory.factory_name", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.runs").alias("peak_runs"),
+        F.timestamp_micros(F.col("day") * day_us - F.col("peak.order")).alias("peak_from"),
+        (F.col("busy") / day_us).alias("average_runs"))
+
+
 def _state_order() -> list[Column]:
     """Order of the states of one run, the most recent one last."""
     return [F.col("last_updated"), F.col("run_end").isNull(), F.col("run_end"), F.col("status")]
@@ -353,6 +384,10 @@ def factory_idle_windows_job(spark: SparkSession, tables_root: str) -> DataFrame
     return factory_idle_windows(_runs(spark, tables_root))
 
 
+def factory_peak_load_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    return factory_peak_load(_runs(spark, tables_root))
+
+
 def latest_run_per_flow_job(spark: SparkSession, tables_root: str) -> DataFrame:
     return latest_run_per_flow(_runs(spark, tables_root))
 

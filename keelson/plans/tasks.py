@@ -248,6 +248,32 @@ def group_member_report(task_definition: DataFrame, task_version: DataFrame,
         "object_group_id", "object_type", "object_id", "title")
 
 
+def connection_impact(task_version: DataFrame, task_definition: DataFrame, data_connection: DataFrame) -> DataFrame:
+    """How many checks, groups and scheduled groups depend on each connection in use.
+
+    The definition of a task is that of its greatest published version. A check uses
+    its own connection and those of its datasets; a group depends on what its member
+    checks use. Connections that the connection list lacks have no name.
+    """
+    published = task_definition.join(task_version, ["task_id", "task_type", "version_id"], "left_semi") \
+        .where(F.col("task_type").isin(*CHECK_TYPES, GROUP_TYPE))
+    current = rows_at_max(published, ["task_id", "task_type"], "version_id")
+    used = F.concat(F.array("connection_guid"), F.coalesce(F.col("datasets.connection_guid"), F.array().cast("array<string>")))
+    uses = current.where(F.col("task_type").isin(*CHECK_TYPES)).select(
+        "task_id", "task_type", F.explode(used).alias("connection_guid")).where("connection_guid is not null").distinct()
+    groups = current.where(F.col("task_type") == GROUP_TYPE)
+    scheduled = groups.where(F.exists("schedules", lambda s: s["enabled"])).select(
+        F.col("task_id").alias("group_id"), F.lit(True).alias("scheduled")).distinct()
+    members = groups.select(F.col("task_id").alias("group_id"), F.explode("members").alias("m")).select(
+        "group_id", F.col("m.object_type").alias("task_type"), F.col("m.object_id").alias("task_id")).distinct()
+    dependent = uses.join(members, ["task_type", "task_id"]).select("connection_guid", "group_id").distinct() \
+        .join(scheduled, "group_id", "left").groupBy("connection_guid").agg(
+            F.count("*").alias("groups"), F.count("scheduled").alias("scheduled_groups"))
+    counted = uses.groupBy("connection_guid").agg(F.count("*").alias("checks")).join(dependent, "connection_guid", "left")
+    return counted.join(connection_summary(data_connection), "connection_guid", "left").select(
+        "connection_guid", "connection_name", "checks", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("groups", "scheduled_groups")])
+
+
 # ---------------------------------------------------------------- jobs
 
 def check_task_list_job(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -328,3 +354,8 @@ def orphan_schedules_job(spark: SparkSession, tables_root: str) -> DataFrame:
 def group_member_report_job(spark: SparkSession, tables_root: str) -> DataFrame:
     c = Catalog(spark, tables_root)
     return group_member_report(c["task_definition"], c["task_version"])
+
+
+def connection_impact_job(spark: SparkSession, tables_root: str) -> DataFrame:
+    c = Catalog(spark, tables_root)
+    return connection_impact(c["task_version"], c["task_definition"], c["data_connection"])
