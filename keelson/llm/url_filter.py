@@ -3,10 +3,12 @@
 The pages that rules judge teach what the other pages of a host are like. Paths
 form a tree for each host. Segments that vary from page to page become
 wildcards: numbers and codes by their form, others because their parent has many
-different children and each is rare. A branch whose share of blocked pages does
-not differ significantly from that of its host is merged with the others like
-it. A template is rejected when the share of blocked pages among its judged
-ones, smoothed towards none, is above one half; without evidence it is allowed.
+different children and each is rare. Sibling branches whose shares of blocked pages
+do not differ significantly are merged. A template is rejected when the share of
+blocked pages among the judged ones of its group is above one half. That share is
+smoothed towards what the other siblings and the branches above let one expect,
+which alone decides where no page is judged: a branch goes when most of at least
+three judged siblings are blocked, and is allowed without evidence.
 
 Templates reach one segment deeper than the longest rule, and three segments at
 least: pages that differ only further down are judged alike by every rule.
@@ -18,8 +20,9 @@ one row for each distinct template, not from pages.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.sources.sinks import write_new_table
@@ -27,8 +30,10 @@ from keelson.sources.sinks import write_new_table
 #: Segments of a path that templates tell apart, at least.
 LEAST_LEVELS = 3
 MANY_CHILDREN = 20
-#: Allowed pages that every template is taken to have besides its judged ones.
+#: Pages that every template is taken to have besides its judged ones.
 PRIOR_PAGES = 1.0
+#: Siblings like the branches above that every branch is taken to have besides its judged ones.
+PRIOR_BRANCHES = 2.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Numbers, and codes that hold a run of digits or are very long.
 _VARIABLE = "^[0-9]+([.][A-Za-z0-9]+)?$|[0-9]{3}|^.{33}"
@@ -80,23 +85,53 @@ def _template_tree(spark: SparkSession, paths: DataFrame, levels: int) -> DataFr
             .otherwise(F.col("template"))).drop("parent", "child", "rare")
     tree = write_new_table(spark, tree, "template-tree")
 
-    counts = [F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")]
-    hosts = write_new_table(spark, tree.groupBy("host").agg(*counts).select(
-        "host", ((F.col("blocked") + 0.5) / (F.col("judged") + 1)).alias("rate")), "template-hosts")
-    # Within two standard errors of the host's rate.
-    rate, judged = F.col("rate"), F.col("judged")
-    alike = (judged > 0) & (F.abs(F.col("blocked") - judged * rate) <= 2 * F.sqrt(judged * rate * (1 - rate)))
-    branches = write_new_table(spark, tree.groupBy("host", "template").agg(*counts).join(hosts, "host").select(
-        "host", "template", "judged", "blocked", alike.alias("alike")), "template-branches")
-    merged = write_new_table(spark, branches.where("alike").groupBy("host").agg(
-        F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked")), "template-merged")
-    own, all_alike = (F.col(b) / (F.col(j) + PRIOR_PAGES) for b, j in (
-        ("blocked", "judged"), ("all_blocked", "all_judged")))
-    purity = branches.join(merged, "host", "left").select(
-        "host", "template", F.when(F.col("alike"), all_alike).otherwise(own).alias("blocked_share"))
-    purity = write_new_table(spark, purity, "template-purity")
-    return write_new_table(spark, tree.select("host", "segments", "template").join(purity, ["host", "template"]),
-                           "templates")
+    # A page that ends at a branch is told apart from those further down.
+    ends = F.when(F.size("template") < levels, F.concat("template", F.array(F.lit("")))).otherwise(F.col("template"))
+    tree = write_new_table(spark, tree.withColumn("branch", ends), "template-tree")
+    shares = _blocked_shares(spark, tree.groupBy("host", "branch").agg(
+        F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")), levels)
+    return write_new_table(spark, tree.select("host", "segments", "template", "branch").join(
+        shares, ["host", "branch"]).drop("branch"), "templates")
+
+
+def _blocked_shares(spark: SparkSession, leaves: DataFrame, levels: int) -> DataFrame:
+    """``(host, branch, blocked_share)`` of the tree's branches, from the root down.
+
+    ``leaves`` has ``host, branch, judged, blocked``. Wildcards leave a branch about
+    MANY_CHILDREN children at most, so siblings are compared in one small window.
+    """
+    siblings = Window.partitionBy("host", "parent")
+    by_share = siblings.orderBy(F.col("blocked") / F.col("judged"), "child")
+    expected = leaves.select("host", F.array().cast("array<string>").alias("parent"), F.lit(0.0).alias("above")).distinct()
+    found = []
+    for level in range(1, levels + 1):
+        nodes = leaves.where(F.size("branch") >= level).groupBy(
+            "host", F.slice("branch", 1, level - 1).alias("parent"), F.element_at("branch", level).alias("child")).agg(
+            F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")).join(expected, ["host", "parent"])
+        # Siblings in the order of their shares form a group up to the first one that
+        # differs from its neighbour by more than two standard errors.
+        judged, blocked = F.col("judged"), F.col("blocked")
+        last_judged, last_blocked = F.lag("judged").over(by_share), F.lag("blocked").over(by_share)
+        common = (blocked + last_blocked) / (judged + last_judged)
+        error = F.sqrt(common * (1 - common) * (1 / judged + 1 / last_judged))
+        differs = F.coalesce(blocked / judged - last_blocked / last_judged > 2 * error, F.lit(False)).cast("int")
+        known = nodes.where("judged > 0").withColumn("differs", differs).withColumn("alike", F.sum("differs").over(by_share))
+        group = Window.partitionBy("host", "parent", "alike")
+        known = known.withColumns({"all_judged": F.sum("judged").over(group), "all_blocked": F.sum("blocked").over(group)})
+        nodes = known.drop("differs", "alike").unionByName(nodes.where("judged = 0"), allowMissingColumns=True)
+        # What the other judged siblings, and the branches above, let one expect of each branch.
+        own = F.col("all_blocked") / (F.col("all_judged") + PRIOR_PAGES)
+        others = F.sum("own").over(siblings) - F.coalesce("own", F.lit(0.0))
+        count = F.count("own").over(siblings) - F.col("own").isNotNull().cast("int")
+        nodes = nodes.withColumn("own", own).withColumn("expected", (
+            F.coalesce(others, F.lit(0.0)) + PRIOR_BRANCHES * F.col("above")) / (count + PRIOR_BRANCHES))
+        share = (F.col("all_blocked") + PRIOR_PAGES * F.col("expected")) / (F.col("all_judged") + PRIOR_PAGES)
+        nodes = write_new_table(spark, nodes.select(
+            "host", F.concat("parent", F.array("child")).alias("branch"), "expected",
+            F.coalesce(share, "expected").alias("blocked_share")), "template-shares")
+        expected = nodes.select("host", F.col("branch").alias("parent"), F.col("expected").alias("above"))
+        found.append(nodes.drop("expected"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id",
