@@ -11,6 +11,8 @@ and makes a single merge equal the first step of a replay.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -179,20 +181,21 @@ def snapshot_merge_job(spark: SparkSession, tables_root: str, load_ts=None,
                            output_path)
 
 
-def keyed_snapshot_merge_job(spark: SparkSession, tables_root: str, output_table: str,
+def keyed_snapshot_merge_job(spark: SparkSession, tables_root: str, output_table: str | None = None,
                              master_table: str | None = None, load_ts=None, buckets: int = 64) -> DataFrame:
     """As :func:`snapshot_merge_job`, with the master kept in the catalog, in buckets by key.
 
     Each load reads the table that the last one wrote and writes a new one, and shuffles
     nothing of the master but the new state on its way into buckets. Without ``master_table``
-    the first load starts from the Parquet master and deals it into ``buckets``.
+    the first load starts from the Parquet master and deals it into ``buckets``. The new
+    table gets a name of its own unless ``output_table`` names it.
     """
     stage, master = _tables(spark, tables_root)
     stored_in = None
     if master_table:
         master, stored_in = spark.table(master_table), bucket_count(spark, master_table)
     merged = snapshot_merge(stage, master, load_ts, master_buckets=stored_in)
-    return write_keyed_table(merged, output_table, list(KEYS), stored_in or buckets)
+    return write_keyed_table(merged, output_table or f"account_master_{uuid.uuid4().hex}", list(KEYS), stored_in or buckets)
 
 
 def snapshot_merge_on_change_job(spark: SparkSession, tables_root: str, load_ts=None,

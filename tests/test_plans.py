@@ -91,9 +91,10 @@ def test_every_batch_job_stays_in_the_jvm(spark, sf001):
             assert bad not in plan, (name, bad)
 
 
-def test_merge_join_sees_only_non_null_keys(plans):
-    # Both sides are filtered to non-NULL keys before the join; rows with a
-    # NULL key are unioned in around it.
+def test_merge_scans_each_table_once_and_spreads_null_keys(plans):
+    # Both sides tell rows without a key apart and are dealt by a stand-in for it.
     plan = plans["snapshot_merge"]
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
     assert len(set(re.findall(r"isnotnull\(account_no#\d+\)", plan))) >= 2
+    assert len(set(re.findall(r"coalesce\(account_no#\d+, cast\(xxhash64", plan))) == 2
+    assert plan.count("FileScan") == 2
