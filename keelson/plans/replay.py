@@ -24,6 +24,9 @@ The last extract missing a key is found from the runs of consecutive extracts
 holding it: if the key is in the newest extract, it is the extract just before
 the last run. Runs come from a window per key over at most one row per
 extract, so no key's rows are gathered beyond that.
+
+Both sides of every join hold about a row per key. The joins are therefore merge
+joins at any size: no list of keys passes through the driver.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ def replay_in_one_pass(stage: DataFrame, master: DataFrame) -> DataFrame:
         F.min(payload).alias("lo"), F.max(payload).alias("hi"),
         F.first("prev_ts").alias("prev_ts"))
     in_master = master.filter(F.col(KEY).isNotNull()).select(KEY).distinct() \
-                      .withColumn("in_master", F.lit(True))
+                      .withColumn("in_master", F.lit(True)).hint("merge")
     by_key = Window.partitionBy(KEY)
     held = (held.join(in_master, KEY, "left")
             .withColumn("s0", F.min("j").over(by_key))
@@ -83,7 +86,7 @@ def replay_in_one_pass(stage: DataFrame, master: DataFrame) -> DataFrame:
         F.max(F.when(after & gap_before, F.struct("j", "prev_ts"))).alias("gap"))
     per_key = fail_when(per_key, F.col("conflict"),
                         F.concat(F.lit("replay: key held by two distinct rows: "),
-                                 F.col(KEY)))
+                                 F.col(KEY))).hint("merge")
 
     def finish(df: DataFrame, c_step: Column, created_at: Column, from_master: bool) -> DataFrame:
         """Final columns of rows created at step ``c_step`` (time ``created_at``)."""

@@ -10,6 +10,8 @@ written as a version of the master, numbered by its extract time.
 
 Micro-batches that are in the master are logged after the last version is
 written, so a run that was stopped at any point is made good by the next one.
+Each merge shuffles the master and the extract by key and broadcasts neither, so
+what reaches the driver does not grow with them.
 Exact repeated rows, such as a micro-batch appended again after a failure, count
 once in a merge.
 """
@@ -19,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.plans.replay import replay_in_one_pass
+from keelson.operators.merge import merge_snapshot
+from keelson.plans.sync import AUDIT, KEYS
 from keelson.session import new_table_path
 from keelson.sources.tables import scan_table, stream_table
 from keelson.streaming.versions import VersionedTable, read_if_written
@@ -57,7 +60,8 @@ class SnapshotSync:
         times = rows.filter(F.col("extract_us") >= F.lit(first)).select("extract_us").distinct()
         for (micros,) in times.orderBy("extract_us").collect():
             extract = rows.filter(F.col("extract_us") == F.lit(micros)).drop("extract_us", "batch_id")
-            target = self.spark.read.parquet(self.master.commit(replay_in_one_pass(extract, target), micros))
+            merged = merge_snapshot(extract.drop("extract_ts"), target, KEYS, load_ts=F.timestamp_micros(F.lit(micros)), **AUDIT)
+            target = self.spark.read.parquet(self.master.commit(merged, micros))
         self.spark.createDataFrame([(newest,)], "batch_id LONG").coalesce(1).write.mode("append").parquet(self.applied)
 
     def current(self) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 from keelson.plans import sync
 from keelson.plans.replay import replay_in_one_pass
 from keelson.sources.tables import TABLE_SCHEMAS
+from keelson.streaming.sync import stream_snapshot_merge
+from keelson.streaming.versions import VersionedTable
 from tests.oracle import rows_of_spark
 
 BASE = dt.datetime(2026, 5, 1)
@@ -73,3 +75,14 @@ def test_conflicting_extract_fails_both_ways(spark):
 def test_no_extracts_keeps_master(spark, sf001):
     stage, master = sync._tables(spark, sf001)
     assert rows_of_spark(replay_in_one_pass(stage.limit(0), master)) == rows_of_spark(master)
+
+
+def test_no_list_of_keys_passes_through_the_driver(spark, sf0001, scratch_dir, monkeypatch):
+    stage, master = sync._tables(spark, sf0001)
+    merged = [replay_in_one_pass(stage, master)]
+    commit = VersionedTable.commit
+    monkeypatch.setattr(VersionedTable, "commit", lambda table, df, version: merged.append(df) or commit(table, df, version))
+    stream_snapshot_merge(spark, sf0001, scratch_dir)
+    assert len(merged) == 1 + stage.select("extract_ts").distinct().count()
+    for df in merged:
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
