@@ -30,6 +30,12 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling object wrote."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 class VersionedTable:
     """A table at ``path`` whose versions are listed in ``path/_versions``."""
 
@@ -115,12 +121,7 @@ class BucketedTable:
                 .coalesce(1).write.mode("append").parquet(self.log)
             for _, b, path, *_ in entries:
                 self._written.setdefault(b, []).append(path)
-        self._remove(f"{target}/_batch")
+        remove_folder(self.spark, f"{target}/_batch")
         for written in self._written.values():
             while len(written) > 2:
-                self._remove(written.pop(0))
-
-    def _remove(self, folder: str) -> None:
-        """Remove a folder that this object wrote."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+                remove_folder(self.spark, written.pop(0))

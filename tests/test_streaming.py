@@ -237,6 +237,23 @@ def test_outcomes_at_the_watermark_and_of_jobs_polled_for_days(spark, scratch_di
         ("ends", "Failed"), ("long", "Completed"), ("silent", "TimedOut")]
 
 
+def made_up_poll(n, job, minutes, status):
+    start = dt.datetime(2025, 3, 1)
+    at = start + dt.timedelta(minutes=minutes)
+    return (n, job, start, at, at, 200, json.dumps({"status": status, "failureReason": "boom"}))
+
+
+def test_outcomes_are_decided_without_python_on_the_executors(spark, scratch_dir, monkeypatch):
+    """Made-up polls; the executors' Python cannot start."""
+    polls = [made_up_poll(1, "a", 5, "Failed"), made_up_poll(2, "b", 9, "Completed"), made_up_poll(3, "c", 3000, "Queued")]
+    spark.createDataFrame(polls, TABLE_SCHEMAS["job_poll"]).write.parquet(f"{scratch_dir}/job_poll.parquet")
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/such/python")
+    got = outcomes.stream_run_outcomes(spark, scratch_dir, f"{scratch_dir}/outcomes")
+    assert sorted((r.job_id, r.status) for r in got.collect()) == [("a", "Failed"), ("b", "Completed"), ("c", "TimedOut")]
+    got = outcomes.stream_failed_alerts(spark, scratch_dir, f"{scratch_dir}/alerts")
+    assert [tuple(r) for r in got.collect()] == [("a", "boom")]
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "k LONG, v STRING")
