@@ -254,6 +254,36 @@ def test_outcomes_are_decided_without_python_on_the_executors(spark, scratch_dir
     assert [tuple(r) for r in got.collect()] == [("a", "boom")]
 
 
+def test_a_batch_applied_again_after_a_stop_adds_nothing_twice(spark, scratch_dir, monkeypatch):
+    """Made-up polls; a first try of the second batch stops after it wrote outcomes and alerts."""
+    def batch(*polls):
+        return spark.createDataFrame(polls, TABLE_SCHEMAS["job_poll"])
+
+    def table():
+        return outcomes.OutcomeTable(spark, scratch_dir, alerts=stopping)
+
+    def stopping(found):
+        if stop:
+            runs.failed_runs(found).write.parquet(f"{scratch_dir}/alerts/v-stopped")
+            raise RuntimeError("stopped")
+        return runs.failed_runs(found)
+
+    stop = False
+    table().add_batch(batch(made_up_poll(1, "a", 5, "Failed"), made_up_poll(2, "b", 9, "InProgress")), 0)
+    assert table().outcomes().count() == 0
+    second = batch(made_up_poll(3, "c", 3000, "Queued"), made_up_poll(4, "b", 10, "Failed"))
+    stop = True
+    with pytest.raises(RuntimeError):
+        table().add_batch(second, 1)
+    stop = False
+    for _ in range(2):
+        table().add_batch(second, 1)
+    table().add_batch(batch(made_up_poll(5, "a", 9000, "Completed"), made_up_poll(6, "b", 11, "Completed")), 2)
+    assert sorted((r.job_id, r.status) for r in table().outcomes().collect()) == [
+        ("a", "Failed"), ("b", "Failed"), ("c", "TimedOut")]
+    assert sorted(tuple(r) for r in table().alerted().collect()) == [("a", "boom"), ("b", "boom")]
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "k LONG, v STRING")
