@@ -89,12 +89,15 @@ class OutcomeTable:
         log = read_if_written(self.spark, f"{self.path}/batches")
         return [] if log is None else log.orderBy("batch_id").collect()
 
-    def _jobs(self, folder: str, newest_us: int | None) -> DataFrame:
-        """Jobs without an outcome before this micro-batch, as it left them; ``due_now`` says which it decides."""
+    def _jobs(self, folder: str, newest_us: int | None, due: bool, columns: list[str]) -> DataFrame:
+        """``columns`` of the jobs that this micro-batch decides (``due``) or leaves open."""
         jobs = self.spark.read.parquet(f"{self.path}/jobs/{folder}").filter(~F.col("decided"))
         watermark = F.timestamp_micros(F.lit(newest_us).cast("long")) - F.lit(self.lateness)
-        return _with_outcome(jobs, self.timeout, self.grace).withColumn(
-            "due_now", F.coalesce(F.col("due") <= watermark, F.lit(False)))
+        due_now = F.coalesce(F.col("due") <= watermark, F.lit(False))
+        # Jobs are picked by exploding a zero-or-one element array: a filter on ``due``
+        # would be pushed below the projections and sort all polls of a job again for each of them.
+        return _with_outcome(jobs, self.timeout, self.grace).select(
+            F.inline(F.when(due_now == F.lit(due), F.array(F.struct(*columns)))))
 
     def add_batch(self, polls: DataFrame, batch_id: int) -> None:
         """Take in the polls of one micro-batch and append the outcomes that they decide."""
@@ -104,7 +107,7 @@ class OutcomeTable:
             return
         rows = _poll_events(polls, self.timeout + self.grace).withColumn("decided", F.lit(False))
         if before:
-            still_open = self._jobs(before["folder"], before["newest_us"]).filter(~F.col("due_now")).select(
+            still_open = self._jobs(before["folder"], before["newest_us"], False, ["job_id", "triggered_at", "polls"]).select(
                 "job_id", "triggered_at", F.explode_outer("polls").alias("poll"), F.lit(False).alias("decided"))
             done = self._read("outcomes", batches).select("job_id", F.lit(True).alias("decided"))
             rows = rows.unionByName(still_open, allowMissingColumns=True).unionByName(done, allowMissingColumns=True)
@@ -119,7 +122,7 @@ class OutcomeTable:
         if before and before["newest_us"] is not None:
             newest = max(newest or before["newest_us"], before["newest_us"])
 
-        self._jobs(folder, newest).filter("due_now").select(*OUTCOME_COLUMNS) \
+        self._jobs(folder, newest, True, OUTCOME_COLUMNS) \
             .write.mode("errorifexists").parquet(f"{self.path}/outcomes/{folder}")
         if self.alerts:
             self.alerts(self.spark.read.parquet(f"{self.path}/outcomes/{folder}")) \

@@ -13,7 +13,7 @@ import os
 
 import pytest
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from keelson.plans import responses, runs, sync, tasks
@@ -284,6 +284,22 @@ def test_a_batch_applied_again_after_a_stop_adds_nothing_twice(spark, scratch_di
     assert sorted(tuple(r) for r in table().alerted().collect()) == [("a", "boom"), ("b", "boom")]
 
 
+def test_the_polls_of_a_job_are_sorted_once_to_decide_it(spark, scratch_dir, monkeypatch):
+    """Made-up polls; the plan of each table that is written is kept."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    table = outcomes.OutcomeTable(spark, scratch_dir)
+    for batch_id, poll in enumerate([made_up_poll(1, "a", 5, "Failed"), made_up_poll(2, "b", 3000, "Queued")]):
+        table.add_batch(spark.createDataFrame([poll], TABLE_SCHEMAS["job_poll"]), batch_id)
+    # Jobs, outcomes and log of two batches; the second also reads the jobs left open by the first.
+    assert [plan.count("array_sort(") for plan in plans] == [0, 1, 0, 1, 1, 0]
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "k LONG, v STRING")
